@@ -64,3 +64,47 @@ def dense_rank_by(
         numbered = numbered.withColumn("_first", F.lit(1))
     ranks = numbered.select(*key_cols, (F.col("_pos") - F.col("_first") + 1).cast("int").alias(name))
     return null_safe_join(df, ranks, key_cols)
+
+
+def _sort(col: str, nulls_last: bool) -> Column:
+    return F.col(col).asc_nulls_last() if nulls_last else F.col(col).asc_nulls_first()
+
+
+def positions_by_major(
+    df: DataFrame,
+    major: list[tuple[str, bool]],
+    minor: list[tuple[str, bool]],
+    name: str = "position",
+    dense: bool = False,
+    partition: list[str] | None = None,
+) -> DataFrame:
+    """Position in the order (major..., minor...) within each ``partition``, ascending.
+
+    The position is the number of rows (or, when ``dense``, distinct sort
+    keys) in earlier major groups plus the rank inside the row's own major
+    group. Both windows are small by construction: one runs over a table with
+    one row per major value (such as a trading day or a tenure, bounded by the
+    calendar), the other inside one major group. Nothing is sorted globally
+    and no data passes through one task.
+
+    With ``dense`` rows that tie on every sort key share a position; without
+    it ``minor`` must break every tie.
+    """
+    part = partition or []
+    major_cols = [c for c, _ in major]
+    minor_cols = [c for c, _ in minor]
+    keys = part + major_cols
+    base = df.select(*keys, *minor_cols).distinct() if dense else df
+    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*part).orderBy(*[_sort(c, nl) for c, nl in major]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*keys).orderBy(*[_sort(c, nl) for c, nl in minor])
+    rank = F.dense_rank() if dense else F.row_number()
+    ranked = base.withColumn("_inner", rank.over(inner))
+    ranked = null_safe_join(ranked, offsets, keys)
+    ranked = ranked.withColumn(name, (F.col("_offset") + F.col("_inner")).cast("int")).drop("_offset", "_inner")
+    if not dense:
+        return ranked
+    return null_safe_join(df, ranked.select(*keys, *minor_cols, name), keys + minor_cols)

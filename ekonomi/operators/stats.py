@@ -77,55 +77,64 @@ def _melt(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
     return df.select(*by, F.inline(stacked)).where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float]) -> DataFrame:
-    """Quantiles by linear interpolation between order statistics, per group.
-
-    The q-quantile of n sorted values sits at 0-based position (n - 1) * q,
-    interpolated between its floor and ceiling neighbours. Rows are sorted
-    globally by (group, value) and numbered; only rows at the needed positions
-    survive the filter, so no group is ever gathered in one task.
-    """
-    keys = by or ["_all"]
-    vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if not by:
-        vals = vals.withColumn("_all", F.lit(0))
+def _ranked(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Non-null values sorted globally by (keys, value) and numbered, with each group's
+    first position and size; the sorted table is checkpointed once by ``number_rows``."""
+    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     order = [F.col(c).asc_nulls_first() for c in keys] + [F.col("_v").asc()]
     ranked = number_rows(vals, order, "_pos")
     bounds = ranked.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     ranked = null_safe_join(ranked, bounds, keys)
-    ranked = ranked.withColumn("_k", (F.col("_pos") - F.col("_start")).cast("long"))
-    wanted = []
+    return ranked.withColumn("_k", (F.col("_pos") - F.col("_start")).cast("long"))
+
+
+def _quantile_aggs(qs: list[float]) -> tuple[Column, list[Column]]:
+    wanted, aggs = [], []
     for q in qs:
         at = (F.col("_n") - 1) * F.lit(q)
         wanted += [F.floor(at), F.ceil(at)]
-    picked = ranked.where(F.array_contains(F.array(*wanted), F.col("_k")))
-    aggs = []
-    for q in qs:
-        at = (F.col("_n") - 1) * F.lit(q)
         lo = F.max(F.when(F.col("_k") == F.floor(at), F.col("_v")))
         hi = F.max(F.when(F.col("_k") == F.ceil(at), F.col("_v")))
         frac = F.first(at - F.floor(at))
         aggs.append((lo + (hi - lo) * frac).alias(f"q{q}"))
-    return picked.groupBy(*keys).agg(*aggs).drop("_all")
+    return F.array_contains(F.array(*wanted), F.col("_k")), aggs
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float]) -> DataFrame:
+    """Quantiles by linear interpolation between order statistics, per group.
+
+    The q-quantile of n sorted values sits at 0-based position (n - 1) * q,
+    interpolated between its floor and ceiling neighbours. Rows are sorted
+    globally by (group, value) and numbered; only rows at the needed positions
+    survive the filter, so no group is ever gathered in one task.
+    """
+    keys = by or ["_all"]
+    if not by:
+        df = df.withColumn("_all", F.lit(0))
+    ranked = _ranked(df, keys, value)
+    needed, aggs = _quantile_aggs(qs)
+    return ranked.where(needed).groupBy(*keys).agg(*aggs).drop("_all")
 
 
 def describe_columns(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min, interpolated quartiles and max.
 
     One row per measure (and ``by`` group), over the measure's non-null values.
-    Standard deviation is null for fewer than two values.
+    Standard deviation is null for fewer than two values. Moments and quartiles
+    are both computed from the one sorted, checkpointed copy of the values.
     """
     by = by or []
-    long = _melt(df, cols, by)
     keys = by + ["measure"]
-    moments = long.groupBy(*keys).agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    ranked = _ranked(_melt(df, cols, by), keys, "value")
+    moments = ranked.groupBy(*keys).agg(
+        F.count("_v").alias("n"),
+        F.avg("_v").alias("mean"),
+        F.stddev_samp("_v").alias("std"),
+        F.min("_v").alias("min_value"),
+        F.max("_v").alias("max_value"),
     )
-    quarts = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75]).withColumnsRenamed(
+    needed, aggs = _quantile_aggs([0.25, 0.5, 0.75])
+    quarts = ranked.where(needed).groupBy(*keys).agg(*aggs).withColumnsRenamed(
         {"q0.25": "q25", "q0.5": "q50", "q0.75": "q75"}
     )
     out = null_safe_join(moments, quarts, keys, "left")
@@ -167,31 +176,25 @@ def histogram_2d(
 def histogram_1d(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins between the minimum and maximum of ``col`` (non-null, non-NaN).
 
-    When every value is equal the range widens to value +- 0.5. The minimum
-    and maximum are one small aggregate read back as two numbers; the binning
-    itself is a distributed count. Every bin is returned.
+    When every value is equal the range widens to value +- 0.5. The range is
+    a scalar subquery of the same plan, so the input's shuffle is shared by
+    the range and the counts. Every bin is returned, empty ones with n = 0.
     """
     vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    row = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    spark = df.sparkSession
-    lo, hi = row["lo"], row["hi"]
-    empty_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    if lo is None:
-        return empty_bins.select("bin", F.lit(None).cast("double").alias("lo"),
-                                 F.lit(None).cast("double").alias("hi"), F.lit(0).cast("long").alias("n"))
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
-    counts = vals.select(equal_bins(F.col("v"), lo, width, bins).alias("bin")).groupBy("bin").count()
-    edges_lo = F.lit(lo) + F.col("bin") * F.lit(width)
-    return (
-        empty_bins.join(counts, "bin", "left")
-        .select(
-            "bin",
-            edges_lo.alias("lo"),
-            (edges_lo + F.lit(width)).alias("hi"),
-            F.coalesce("count", F.lit(0)).cast("long").alias("n"),
-        )
+    lo0, hi0 = vals.select(F.min("v")).scalar(), vals.select(F.max("v")).scalar()
+    same = lo0 == hi0
+    lo = F.when(same, lo0 - F.lit(0.5)).otherwise(lo0)
+    hi = F.when(same, hi0 + F.lit(0.5)).otherwise(hi0)
+    width = (hi - lo) / F.lit(bins)
+    binned = vals.select(F.least(F.floor((F.col("v") - lo) / width).cast("int"), F.lit(bins - 1)).alias("bin"))
+    counts = binned.groupBy("bin").count()
+    edges = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    edge_lo = lo + F.col("bin") * width
+    return edges.join(counts, "bin", "left").select(
+        "bin",
+        edge_lo.alias("lo"),
+        (edge_lo + width).alias("hi"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("n"),
     )
 
 

@@ -30,8 +30,9 @@ from ..functions.bonds import (
 from ..functions.dates import as_date, quarter_start, utc_instant
 from ..functions.text import parse_decimal, parse_int, parse_iso_date
 from ..operators.cleaning import append_distinct, drop_zero_yield
+from ..operators.filters import event_window, slice_rows
 from ..operators.incremental import BOND_FEED_DEFAULT_MARK, high_water_mark, pending_days, stamp_provenance
-from ..operators.ordering import dense_rank_by, number_rows
+from ..operators.ordering import positions_by_major
 from ..operators.stats import (
     correlation_matrix,
     describe_columns,
@@ -51,6 +52,7 @@ from ..sources.feed import (
     gate_on_securities,
     list_size,
     parse_responses,
+    passes_gate,
 )
 
 # First trading day the feed serves; the start of the coverage note.
@@ -99,7 +101,7 @@ def response_summary(decoded: DataFrame) -> DataFrame:
 
 def gated_records(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Stripped records of the fetches that pass the securities gate."""
-    return flatten_records(gate_on_securities(decoded), keep)
+    return flatten_records(decoded, keep, passes_gate())
 
 
 def distinct_records(decoded: DataFrame, split_at: dt.datetime = HISTORY_SPLIT) -> DataFrame:
@@ -135,7 +137,10 @@ def prepare_quotes(typed: DataFrame) -> DataFrame:
     """Zero closing yields removed, numeric tenure added, and a dense rank by
     (trading date, numeric tenure) within each instrument, nulls last."""
     q = drop_zero_yield(typed).withColumn("tenure_years", tenure_years("tenure"))
-    ranked = dense_rank_by(q, ["instrument"], [("trading_date", True), ("tenure_years", True)], "sort_rank")
+    # Trading days are bounded by the calendar, so ranks are days before plus rank within the day.
+    ranked = positions_by_major(
+        q, [("trading_date", True)], [("tenure_years", True)], "sort_rank", dense=True, partition=["instrument"]
+    )
     return ranked.select(
         "instrument", "trading_date", "tenure", "tenure_years", "maturity_month", "maturity_year",
         "coupon", "tra_yie_low", "tra_yie_high", "tra_yie_close", "tot_vol", "daily_change", "sort_rank",
@@ -196,8 +201,7 @@ def drop_empty_mgs_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_bond_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record per instrument of every parsed fetch, keys and values stripped."""
-    decoded = _decoded(spark, tables_dir).where(F.col("parsed"))
-    return flatten_records(decoded, ["fetch_id"])
+    return flatten_records(_decoded(spark, tables_dir), ["fetch_id"])
 
 
 def order_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,8 +215,10 @@ def order_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
         record_field(first_rec, "trading_date").alias("first_mgs_date"),
         F.col("feed.meta.last_updated").alias("last_updated"),
     )
-    order = [F.col("first_mgs_date").asc_nulls_first(), F.col("last_updated").asc_nulls_first(), F.col("fetch_id")]
-    return number_rows(keyed, order, "position").select("fetch_id", "first_mgs_date", "last_updated", "position")
+    ordered = positions_by_major(
+        keyed, [("first_mgs_date", False)], [("last_updated", False), ("fetch_id", False)], "position"
+    )
+    return ordered.select("fetch_id", "first_mgs_date", "last_updated", "position")
 
 
 def append_distinct_bonds(spark: SparkSession, tables_dir: str, split_at: dt.datetime = HISTORY_SPLIT) -> DataFrame:
@@ -412,8 +418,8 @@ def quarterly_tenure_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sort_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarterly volume table with its place when ordered by numeric tenure, then quarter."""
     vol = quarterly_volume(_gii(spark, tables_dir), ["tenure"]).withColumn("tenure_years", tenure_years("tenure"))
-    order = [F.col("tenure_years").asc_nulls_last(), F.col("quarter").asc_nulls_last(), F.col("tenure").asc_nulls_last()]
-    return number_rows(vol, order, "position").select(
+    ordered = positions_by_major(vol, [("tenure_years", True)], [("quarter", True), ("tenure", True)], "position")
+    return ordered.select(
         "tenure", "quarter", "first_trading_date", "total_volume", "tenure_years", "position"
     )
 
@@ -423,14 +429,12 @@ def tenure_event_window(
     days: int = 7,
 ) -> DataFrame:
     """Quotes of one tenure within ``days`` either side of an event date, ends included."""
-    c = as_date(center)
-    lo, hi = c - dt.timedelta(days=days), c + dt.timedelta(days=days)
-    q = _gii(spark, tables_dir)
-    return q.where((F.col("tenure") == F.lit(tenure)) & F.col("trading_date").between(F.lit(lo), F.lit(hi)))
+    return event_window(_gii(spark, tables_dir), center, days, "trading_date", {"tenure": tenure})
 
 
 def two_payments_left(spark: SparkSession, tables_dir: str, payments: int = 2) -> DataFrame:
-    return _features(spark, tables_dir).where(F.col("remaining_annual_payments") == payments)
+    """Quotes of bonds with exactly ``payments`` annual payments remaining."""
+    return slice_rows(_features(spark, tables_dir), {"remaining_annual_payments": payments})
 
 
 def distinct_tenures(spark: SparkSession, tables_dir: str) -> DataFrame:

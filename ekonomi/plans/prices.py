@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, iso_text, month_start, utc_date, utc_midnight
 from ..functions.text import norm_lower, norm_upper
 from ..operators.cleaning import clean_lookup, dedup_first
+from ..operators.filters import after_watermark
 from ..operators.incremental import current_mark, pending_months as pending_months_of, watermark_status as status_of
 from ..operators.joins import broadcast_if_small
 from ..operators.stats import approx_quantiles, describe_columns, histogram_1d
@@ -115,7 +116,7 @@ def plan_ingest(landing: DataFrame, marks: DataFrame, today: dt.date | str, tabl
 
 def candidate_rows(landing: DataFrame, plan: IngestPlan) -> DataFrame:
     """Rows of the available pending files dated strictly after the mark."""
-    return landing.where(F.col("src_file").isin(plan.available) & (F.col("date") > F.lit(plan.mark)))
+    return after_watermark(landing.where(F.col("src_file").isin(plan.available)), plan.mark)
 
 
 def first_in_file_order(rows: DataFrame) -> DataFrame:
@@ -280,7 +281,7 @@ def prices_after_mark(
     landing = tables.price_landing(spark, tables_dir)
     mark = current_mark(tables.ingest_marks(spark, tables_dir), table)
     rows = read_available_months(spark, tables_dir, today, table)
-    return rows.where(F.col("date") > F.lit(mark)) if mark is not None else rows.limit(0)
+    return after_watermark(rows, mark) if mark is not None else rows.where(F.lit(False))
 
 
 def read_annual_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,3 +140,20 @@ WRITE_DECLARED_TABLE = r"""
 SELECT item_code, item, unit, item_group, item_category FROM price_items
 UNION ALL
 SELECT item_code, item, unit, item_group, item_category FROM price_items"""
+
+STREAM_PRICES = "WITH " + MARK + r""",
+monthly AS (
+  SELECT * FROM price_landing WHERE regexp_full_match(src_file, 'prices_[0-9]{4}-[0-9]{2}\.parquet')
+),
+file_max AS (SELECT src_file, max(date) AS latest FROM monthly GROUP BY src_file),
+cuts AS (
+  SELECT src_file, max(latest) OVER (ORDER BY src_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 31 AS cut
+  FROM file_max
+),
+kept AS (
+  SELECT l.* FROM monthly l JOIN cuts c USING (src_file), mark
+  WHERE (mark.m IS NULL OR l.date > mark.m) AND (c.cut IS NULL OR l.date >= c.cut)
+)
+SELECT CAST(date AS TIMESTAMP) AS date, premise_code, item_code, price FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, premise_code, item_code ORDER BY src_file, src_pos) AS rn FROM kept
+) WHERE rn = 1"""

@@ -61,12 +61,17 @@ def parse_responses(df: DataFrame, body: str = "body", status: str = "status") -
     A response is parsed when its status is 200 and its body is a complete JSON
     object whose ``data`` member is an object. The status is kept, never used
     to drop rows, so failed fetches stay visible downstream.
+
+    Decoding is the costly step and a fetch log is usually a few files, so
+    rows are first spread by ``fetch_id`` over the cluster's cores. The body
+    is decoded once, in its own projection; later filters test ``parsed``.
     """
-    decoded = F.from_json(F.col(body), FEED_SCHEMA)
-    parsed = (F.col(status) == 200) & decoded.getField("data").isNotNull()
-    return df.withColumn("parsed", F.coalesce(parsed, F.lit(False))).withColumn(
-        "feed", F.when(F.col("parsed"), decoded)
-    )
+    spread = df.repartition(df.sparkSession.sparkContext.defaultParallelism, "fetch_id")
+    decoded = spread.withColumn("_decoded", F.from_json(F.col(body), FEED_SCHEMA))
+    ok = F.coalesce((F.col(status) == 200) & F.col("_decoded.data").isNotNull(), F.lit(False))
+    return decoded.withColumn("parsed", ok).withColumn(
+        "feed", F.when(F.col("parsed"), F.col("_decoded"))
+    ).drop("_decoded")
 
 
 def list_size(feed: Column, name: str) -> Column:
@@ -75,48 +80,71 @@ def list_size(feed: Column, name: str) -> Column:
     return F.when(arr.isNotNull(), F.size(arr))
 
 
+def passes_gate(feed: Column | None = None) -> Column:
+    """True for parsed fetches whose securities list holds at least one record."""
+    feed = F.col("feed") if feed is None else feed
+    n_mgs = list_size(feed, DATASET_OF["mgs"])
+    return F.col("parsed") & (F.coalesce(n_mgs, F.lit(0)) >= 1)
+
+
 def gate_on_securities(df: DataFrame) -> DataFrame:
     """Keep parsed fetches whose securities list holds at least one record.
 
     A day with an empty securities list is dropped together with its other
     instruments, as the feed's history has always been kept.
     """
-    n_mgs = list_size(F.col("feed"), DATASET_OF["mgs"])
-    return df.where(F.col("parsed") & (F.coalesce(n_mgs, F.lit(0)) >= 1))
+    return df.where(passes_gate())
 
 
-def record_field(rec: Column, field: str) -> Column:
-    """The stripped value of ``field`` in a record whose keys may be padded.
+def record_fields(rec: Column, fields: list[str] = QUOTE_FIELDS) -> Column:
+    """A struct of the stripped values of ``fields`` in a record whose keys may be padded.
 
-    Keys are compared after stripping; if two keys strip to the same name the
-    later one wins, as when a dict is rebuilt from the stripped pairs.
+    One pass over the record's entries: keys are compared after stripping and,
+    if two keys strip to the same name, the later one wins, as when a dict is
+    rebuilt from the stripped pairs. Absent keys and JSON nulls give null.
     """
-    matches = F.filter(F.map_entries(rec), lambda e: strip_ws(e.getField("key")) == F.lit(field))
-    return strip_ws(F.try_element_at(matches, F.lit(-1)).getField("value"))
+    empty = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
+    no_entries = F.array().cast("array<struct<key:string,value:string>>")
+
+    def step(acc: Column, e: Column) -> Column:
+        key = strip_ws(e.getField("key"))
+        value = strip_ws(e.getField("value"))
+        return F.struct(*[F.when(key == F.lit(f), value).otherwise(acc.getField(f)).alias(f) for f in fields])
+
+    return F.aggregate(F.coalesce(F.map_entries(rec), no_entries), empty, step)
+
+
+def record_field(rec: Column, field: str) -> Column:
+    """The stripped value of one field of a record whose keys may be padded."""
+    return record_fields(rec, [field]).getField(field)
 
 
-def flatten_records(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def flatten_records(df: DataFrame, keep: list[str] | None = None, gate: Column | None = None) -> DataFrame:
     """One row per record per instrument, with ``instrument`` and 0-based ``record_index``.
 
-    Absent, null or empty lists give no rows. ``keep`` names input columns to
-    carry along (``fetch_id`` by default).
+    Absent, null or empty lists give no rows, and so do fetches failing
+    ``gate`` (by default: not parsed); the gate is applied inside the explode
+    so the decoded body is not recomputed by a pushed-down filter. ``keep``
+    names input columns to carry along (``fetch_id`` by default).
     """
     keep = keep or ["fetch_id"]
+    gate = F.col("parsed") if gate is None else gate
     lists = F.array(
         *[
             F.struct(F.lit(code).alias("instrument"), F.col("feed.data").getField(name).alias("records"))
             for code, name in INSTRUMENTS
         ]
     )
-    per_list = df.select(*keep, F.explode(lists).alias("lst"))
+    per_list = df.select(*keep, F.explode(F.when(gate, lists)).alias("lst"))
     per_record = per_list.select(
         *keep,
         F.col("lst.instrument").alias("instrument"),
         F.posexplode(F.col("lst.records")).alias("record_index", "rec"),
     )
-    return per_record.select(
+    fields = per_record.select(
         *keep,
         "instrument",
         F.col("record_index").cast("int").alias("record_index"),
-        *[record_field(F.col("rec"), f).alias(f) for f in QUOTE_FIELDS],
+        record_fields(F.col("rec")).alias("f"),
     )
+    return fields.select(*keep, "instrument", "record_index", *[F.col(f"f.{f}").alias(f) for f in QUOTE_FIELDS])

@@ -1,56 +1,90 @@
 """The price ingest as a checkpointed file stream.
 
 Monthly price files land in a folder one at a time, in name order. Each
-micro-batch takes one file; rows dated on or before the start mark are
-ignored; the event-time watermark trails the latest date seen in earlier
-files by the lateness allowance, and rows older than it are dropped; keys
-(date, premise, item) are emitted once. Output is appended to a
-month-partitioned price_records table. The checkpoint makes a restart resume
-where it stopped without emitting a key twice.
+micro-batch takes one file. Rows dated on or before the start mark are
+ignored; a row is late, and dropped, when its date is earlier than the
+latest date seen in earlier files minus the lateness allowance; keys (date,
+premise, item) are emitted once. Output is appended to a month-partitioned
+price_records table.
+
+Spark's own event-time watermark filters late rows with the watermark of
+the batch before (it trails one file behind), so the allowance is applied
+in a ``foreachBatch`` sink instead: the latest date seen so far is kept in a
+small state table beside the checkpoint, one row per batch. Each batch
+removes keys already stored by looking only at target partitions inside the
+lateness window, appends its rows, then records its latest date. A batch
+replayed after a crash finds its rows already stored and adds nothing, so a
+restart from the checkpoint never emits a key twice.
 
 Batch and stream differ on purpose: the stream keeps the first row to arrive
-rather than the first in file order, and it accepts rows that are late but
-within the allowance.
+in its file rather than the first in file order across files, and it accepts
+rows that are late but within the allowance.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import utc_midnight
+from ..operators.cleaning import dedup_first
+from ..sinks.tables import PRICE_RECORDS, table_exists, write_table
 
 LANDED_SCHEMA = "src_pos bigint, date date, premise_code bigint, item_code bigint, price double"
 KEYS = ["date", "premise_code", "item_code"]
+STATE_SCHEMA = "batch_id bigint, latest_date date"
 
 
-def price_stream(
-    spark: SparkSession, landing_dir: str, start_mark: dt.date | None, lateness_days: int = 31,
-    schema: str = LANDED_SCHEMA,
-) -> DataFrame:
-    """The deduplicated stream of price rows, in the price_records shape plus ``month``.
-
-    Spark drops rows at or before the watermark, while the allowance keeps a
-    row dated exactly ``lateness_days`` before the latest date; on whole-day
-    event times that is a delay of ``lateness_days + 1`` days.
-    """
-    rows = (
+def landed_files(spark: SparkSession, landing_dir: str, schema: str = LANDED_SCHEMA) -> DataFrame:
+    """Streaming rows of the landing folder, one file per micro-batch, oldest first."""
+    return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
         .option("pathGlobFilter", "*.parquet")
         .parquet(landing_dir)
     )
-    if start_mark is not None:
-        rows = rows.where(F.col("date") > F.lit(start_mark))
-    stamped = rows.select(
-        utc_midnight("date").alias("date"), "premise_code", "item_code", "price",
-        F.trunc("date", "month").alias("month"),
-    )
-    deduped = stamped.withWatermark("date", f"{lateness_days + 1} days").dropDuplicates(KEYS)
-    return deduped
+
+
+def latest_seen(spark: SparkSession, state_path: str, batch_id: int) -> dt.date | None:
+    """Latest date seen in batches before ``batch_id`` (a single aggregated value)."""
+    if not table_exists(spark, state_path):
+        return None
+    state = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
+    return state.agg(F.max("latest_date")).first()[0]
+
+
+class PriceBatchWriter:
+    """foreachBatch sink applying the start mark, the lateness allowance and key dedup."""
+
+    def __init__(self, target: str, state_path: str, start_mark: dt.date | None, lateness_days: int):
+        self.target, self.state_path = target, state_path
+        self.start_mark, self.lateness = start_mark, dt.timedelta(days=lateness_days)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = latest_seen(spark, self.state_path, batch_id)
+        obs = Observation(f"price_batch_{batch_id}")
+        rows = batch.observe(obs, F.max("date").alias("latest"))
+        if self.start_mark is not None:
+            rows = rows.where(F.col("date") > F.lit(self.start_mark))
+        cut = seen - self.lateness if seen is not None else None
+        if cut is not None:
+            rows = rows.where(F.col("date") >= F.lit(cut))
+        first = dedup_first(rows, KEYS, ["src_pos"], ["price"]).withColumn("day", F.col("date"))
+        first = first.withColumn("date", utc_midnight("day"))
+        if table_exists(spark, self.target):
+            stored = spark.read.parquet(self.target)
+            floor = cut if cut is not None else self.start_mark
+            if floor is not None:
+                stored = stored.where(F.col("month") >= F.lit(floor.replace(day=1)))
+            first = first.join(stored.select(*KEYS), KEYS, "left_anti")
+        write_table(first, PRICE_RECORDS, self.target, "append", "day")
+        latest = obs.get.get("latest")
+        if latest is not None:
+            spark.createDataFrame([(batch_id, latest)], STATE_SCHEMA).write.mode("append").parquet(self.state_path)
 
 
 def stream_prices(
@@ -61,15 +95,14 @@ def stream_prices(
     start_mark: dt.date | None,
     lateness_days: int = 31,
 ) -> StreamingQuery:
-    """Process every file available now, appending to ``target_dir``, then stop."""
-    out = price_stream(spark, landing_dir, start_mark, lateness_days)
+    """Process every file available now into ``target_dir``, then stop."""
+    writer = PriceBatchWriter(target_dir, f"{checkpoint_dir}/latest_seen", start_mark, lateness_days)
     query = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("month")
-        .option("checkpointLocation", checkpoint_dir)
+        landed_files(spark, landing_dir)
+        .writeStream.foreachBatch(writer)
+        .option("checkpointLocation", f"{checkpoint_dir}/offsets")
         .trigger(availableNow=True)
-        .start(target_dir)
+        .start()
     )
     query.awaitTermination()
     return query
