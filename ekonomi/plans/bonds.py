@@ -133,10 +133,15 @@ def cast_quotes(records: DataFrame) -> DataFrame:
     return typed.withColumn("coupon", F.when(F.col("instrument") == "mgs", F.col("coupon")))
 
 
+def clean_quotes(typed: DataFrame) -> DataFrame:
+    """Zero closing yields removed and the numeric tenure added."""
+    return drop_zero_yield(typed).withColumn("tenure_years", tenure_years("tenure"))
+
+
 def prepare_quotes(typed: DataFrame) -> DataFrame:
-    """Zero closing yields removed, numeric tenure added, and a dense rank by
-    (trading date, numeric tenure) within each instrument, nulls last."""
-    q = drop_zero_yield(typed).withColumn("tenure_years", tenure_years("tenure"))
+    """Clean quotes with a dense rank by (trading date, numeric tenure) within each
+    instrument, nulls last: the order in which the quote tables are kept."""
+    q = clean_quotes(typed)
     # Trading days are bounded by the calendar, so ranks are days before plus rank within the day.
     ranked = positions_by_major(
         q, [("trading_date", True)], [("tenure_years", True)], "sort_rank", dense=True, partition=["instrument"]
@@ -168,8 +173,13 @@ def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_quotes(cast_quotes(distinct_records(_decoded(spark, tables_dir))))
 
 
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned quotes without the rank, for analyses that do not report it."""
+    return clean_quotes(cast_quotes(distinct_records(_decoded(spark, tables_dir))))
+
+
 def _gii(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prepared(spark, tables_dir).where(F.col("instrument") == "gii")
+    return _clean(spark, tables_dir).where(F.col("instrument") == "gii")
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,7 +439,8 @@ def tenure_event_window(
     days: int = 7,
 ) -> DataFrame:
     """Quotes of one tenure within ``days`` either side of an event date, ends included."""
-    return event_window(_gii(spark, tables_dir), center, days, "trading_date", {"tenure": tenure})
+    ranked = _prepared(spark, tables_dir).where(F.col("instrument") == "gii")
+    return event_window(ranked, center, days, "trading_date", {"tenure": tenure})
 
 
 def two_payments_left(spark: SparkSession, tables_dir: str, payments: int = 2) -> DataFrame:
@@ -469,7 +480,7 @@ def closing_yield_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coupon_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mgs = _prepared(spark, tables_dir).where(F.col("instrument") == "mgs")
+    mgs = _clean(spark, tables_dir).where(F.col("instrument") == "mgs")
     return series_by_group(mgs, "trading_date", "coupon", "tenure", "mean_coupon")
 
 

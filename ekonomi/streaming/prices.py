@@ -62,10 +62,18 @@ class PriceBatchWriter:
     def __init__(self, target: str, state_path: str, start_mark: dt.date | None, lateness_days: int):
         self.target, self.state_path = target, state_path
         self.start_mark, self.lateness = start_mark, dt.timedelta(days=lateness_days)
+        # Latest date after the batch that was last completed in this run; read
+        # from the state table after a restart or when a batch is replayed.
+        self._seen: tuple[int, dt.date | None] | None = None
+
+    def _latest_before(self, spark: SparkSession, batch_id: int) -> dt.date | None:
+        if self._seen is not None and self._seen[0] == batch_id - 1:
+            return self._seen[1]
+        return latest_seen(spark, self.state_path, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = latest_seen(spark, self.state_path, batch_id)
+        seen = self._latest_before(spark, batch_id)
         obs = Observation(f"price_batch_{batch_id}")
         rows = batch.observe(obs, F.max("date").alias("latest"))
         if self.start_mark is not None:
@@ -85,6 +93,8 @@ class PriceBatchWriter:
         latest = obs.get.get("latest")
         if latest is not None:
             spark.createDataFrame([(batch_id, latest)], STATE_SCHEMA).write.mode("append").parquet(self.state_path)
+        newest = max(d for d in (seen, latest) if d is not None) if (seen or latest) else None
+        self._seen = (batch_id, newest)
 
 
 def stream_prices(

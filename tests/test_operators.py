@@ -199,3 +199,24 @@ def test_stamp_provenance_only_first_source(spark):
     assert (first.name, first.url, first.date_collected, first.notes) == ("a", "u1", "2027-01-10", "Data from 2006-09-29 to 2027-01-10")
     assert (second.name, second.date_collected, second.notes) == ("b", "2021-01-01", None)
     assert out[1].m.data_sources == []
+
+
+def test_positions_by_major_match_a_full_sort(spark):
+    from ekonomi.operators.ordering import positions_by_major
+
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b"]), rng.choice([None, 1, 2, 3]), rng.choice([None, 5, 6]), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "p string, d long, t long, id long").repartition(4)
+    out = positions_by_major(df, [("d", False)], [("t", True), ("id", False)], "pos", partition=["p"]).collect()
+
+    def key(r):
+        return ((r[1] is not None, r[1] or 0), (r[2] is None, r[2] or 0), r[3])
+
+    for part in ("a", "b"):
+        expected = {r[3]: i + 1 for i, r in enumerate(sorted((r for r in rows if r[0] == part), key=key))}
+        assert {r.id: r.pos for r in out if r.p == part} == expected
+
+    dense = positions_by_major(df, [("d", True)], [("t", True)], "rank", dense=True).collect()
+    distinct = sorted({(r[1], r[2]) for r in rows}, key=lambda k: ((k[0] is None, k[0] or 0), (k[1] is None, k[1] or 0)))
+    want = {k: i + 1 for i, k in enumerate(distinct)}
+    assert all(r["rank"] == want[(r.d, r.t)] for r in dense) and len(dense) == 300
