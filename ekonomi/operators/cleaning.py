@@ -45,3 +45,4 @@ def append_distinct(history: DataFrame, fresh: DataFrame, cols: list[str]) -> Da
     """
     both = history.select(*cols).unionByName(fresh.select(*cols), allowMissingColumns=True)
     return both.distinct()
+
