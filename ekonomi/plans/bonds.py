@@ -496,3 +496,32 @@ def yield_curve(
     )
     spread = F.col("long_mean") - F.col("short_mean")
     return out.select("quarter", "short_mean", "long_mean", spread.alias("spread"), (spread < 0).alias("inverted"))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def quote_revisions(records: DataFrame) -> DataFrame:
+    """Bonds whose quote for a day exists in more than one version.
+
+    A bond on a day is (instrument, trading date, tenure, maturity month and
+    year); a day fetched again can bring a revised record, and keeping
+    distinct records keeps both versions. One row per such bond and day with
+    the number of versions and the range of closing yields among them.
+    """
+    key = ["instrument", "trading_date", "tenure", "maturity_month", "maturity_year"]
+    close = parse_decimal("tra_yie_close")
+    return (
+        records.groupBy(*key)
+        .agg(
+            F.count(F.lit(1)).alias("n_versions"),
+            F.min(close).alias("min_close"),
+            F.max(close).alias("max_close"),
+        )
+        .where(F.col("n_versions") > 1)
+    )
+
+
+def bond_quote_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revised quotes in the stored history: bonds and days with more than one record."""
+    return quote_revisions(distinct_records(_decoded(spark, tables_dir)))

@@ -292,3 +292,9 @@ SELECT CASE instrument WHEN 'gii' THEN 'government_investment_issues'
        count(*) AS n_records, min(trading_date) AS first_trading_date, max(trading_date) AS last_trading_date,
        '2027-01-10' AS date_collected, 'Data from 2006-09-29 to 2027-01-10' AS notes
 FROM distinct_records GROUP BY 1"""
+
+BOND_QUOTE_REVISIONS = "WITH " + DISTINCT_RECORDS + rf"""
+SELECT instrument, trading_date, tenure, maturity_month, maturity_year, count(*) AS n_versions,
+       min(CASE WHEN regexp_full_match(tra_yie_close, {_DEC}) THEN TRY_CAST(tra_yie_close AS DOUBLE) END) AS min_close,
+       max(CASE WHEN regexp_full_match(tra_yie_close, {_DEC}) THEN TRY_CAST(tra_yie_close AS DOUBLE) END) AS max_close
+FROM distinct_records GROUP BY ALL HAVING count(*) > 1"""

@@ -451,3 +451,73 @@ def price_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
 def approx_price_quartiles(spark: SparkSession, tables_dir: str, rank_error: float = 0.01) -> DataFrame:
     """Quartiles per item within a 1% rank error, from mergeable sketches."""
     return approx_quantiles(deduped_prices(spark, tables_dir), ["item_code"], "price", [0.25, 0.5, 0.75], rank_error)
+
+
+# ---------------------------------------------------------------- data quality and bulk load
+
+
+def price_anomalies(obs: DataFrame, factor: float = 50.0) -> DataFrame:
+    """Per item: observations, missing and zero prices, the median price and how many
+    prices exceed ``factor`` times that median (such as prices entered 100x too large).
+
+    The median is exact, from the distributed quantile operator, so a very
+    common item is never gathered into one task.
+    """
+    from ..operators.stats import exact_quantiles
+
+    counts = obs.groupBy("item_code").agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.count(F.when(F.col("price").isNull(), 1)).alias("n_missing"),
+        F.count(F.when(F.col("price") == 0, 1)).alias("n_zero"),
+    )
+    medians = exact_quantiles(obs.where(F.col("price") > 0), ["item_code"], "price", [0.5]).withColumnRenamed(
+        "q0.5", "median_price"
+    )
+    flagged = obs.join(broadcast_if_small(medians), "item_code").groupBy("item_code").agg(
+        F.count(F.when(F.col("price") > F.col("median_price") * factor, 1)).alias("n_extreme")
+    )
+    out = counts.join(medians, "item_code", "left").join(flagged, "item_code", "left")
+    return out.select(
+        "item_code", "n_obs", "n_missing", "n_zero", "median_price",
+        F.coalesce("n_extreme", F.lit(0)).alias("n_extreme"),
+    )
+
+
+def price_quality_report(spark: SparkSession, tables_dir: str, factor: float = 50.0) -> DataFrame:
+    """Missing, zero and outsized prices per item over first-in-file-order observations."""
+    return price_anomalies(dedup_first_prices(spark, tables_dir), factor)
+
+
+def bulk_load_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One-time backfill of every declared table, with rows loaded per table.
+
+    Loads fund returns, both bond tables (maturity date built from month and
+    year), the item and premise lookups and the annual price files into
+    declared tables under ``out_dir``.
+    """
+    from . import bonds, funds
+
+    out_dir = out_dir or work_dir(spark, "bulk_load")
+    landing = tables.price_landing(spark, tables_dir)
+    reports: list[LoadReport] = []
+    fund_report, _ = funds.load_fund_returns(
+        funds.fund_rows(funds.read_fund_envelopes(spark, tables_dir)), f"{out_dir}/fund_returns"
+    )
+    reports.append(fund_report)
+    typed = bonds.cast_quotes(bonds.distinct_records(bonds.decoded_responses(tables.bond_responses(spark, tables_dir))))
+    loaded = bonds.load_bond_tables(typed, f"{out_dir}/bonds_gii", f"{out_dir}/bonds_mgs")
+    reports += [loaded.gii, loaded.mgs]
+    reports.append(write_table(tables.price_items(spark, tables_dir), PRICE_ITEMS, f"{out_dir}/price_items", "append"))
+    reports.append(write_table(
+        clean_premises(tables.price_premises(spark, tables_dir)), PRICE_PREMISES, f"{out_dir}/price_premises", "append"
+    ))
+    price_report, _ = load_annual_files(spark, landing, f"{out_dir}/price_records")
+    reports.append(price_report)
+    rows = [(r.table, r.rows_loaded, _as_day(r.first), _as_day(r.last)) for r in reports]
+    return spark.createDataFrame(rows, "table string, rows_loaded bigint, first_date date, last_date date")
+
+
+def _as_day(value):
+    if isinstance(value, dt.datetime):
+        return value.date()
+    return value

@@ -4,6 +4,8 @@ The ingest statements use the standard run date 2027-01-10 and the mark of
 'price_records'.
 """
 
+from . import bonds_sql as _bonds_sql
+
 FIRST = r"""
 first_rows AS (
   SELECT date, premise_code, item_code, price, src_file, src_pos FROM (
@@ -157,3 +159,27 @@ kept AS (
 SELECT CAST(date AS TIMESTAMP) AS date, premise_code, item_code, price FROM (
   SELECT *, row_number() OVER (PARTITION BY date, premise_code, item_code ORDER BY src_file, src_pos) AS rn FROM kept
 ) WHERE rn = 1"""
+
+PRICE_QUALITY_REPORT = "WITH " + FIRST + r""",
+med AS (SELECT item_code, quantile_cont(price, 0.5) AS median_price FROM first_rows WHERE price > 0 GROUP BY 1)
+SELECT f.item_code, count(*) AS n_obs, count(*) FILTER (WHERE f.price IS NULL) AS n_missing,
+       count(*) FILTER (WHERE f.price = 0) AS n_zero, any_value(m.median_price) AS median_price,
+       count(*) FILTER (WHERE f.price > m.median_price * 50.0) AS n_extreme
+FROM first_rows f LEFT JOIN med m USING (item_code) GROUP BY f.item_code"""
+
+# Rows loaded per declared table by the one-time backfill.
+BULK_LOAD_REPORT = "WITH " + _bonds_sql.CAST + r""",
+funds AS (SELECT unnest(data) AS r FROM fund_envelopes)
+SELECT 'fund_returns' AS "table", count(*) AS rows_loaded, min(make_date(r.year, 1, 1)) AS first_date,
+       max(make_date(r.year, 1, 1)) AS last_date FROM funds
+UNION ALL
+SELECT 'bonds_gii', count(*), min(trading_date), max(trading_date) FROM typed WHERE instrument = 'gii'
+UNION ALL
+SELECT 'bonds_mgs', count(*), min(trading_date), max(trading_date) FROM typed WHERE instrument = 'mgs'
+UNION ALL
+SELECT 'price_items', count(*), NULL::DATE, NULL::DATE FROM price_items
+UNION ALL
+SELECT 'price_premises', count(*), NULL::DATE, NULL::DATE FROM price_premises
+WHERE premise_code IS NOT NULL AND NOT isnan(premise_code)
+UNION ALL
+SELECT 'price_records', count(*), min(date), max(date) FROM price_landing WHERE starts_with(src_file, 'prices_annual_')"""

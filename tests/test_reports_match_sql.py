@@ -66,6 +66,9 @@ CASES = {
     "bulk_load_items": (prices.bulk_load_items, {}, prices_sql.BULK_LOAD_ITEMS),
     "bulk_load_premises": (prices.bulk_load_premises, {}, prices_sql.BULK_LOAD_PREMISES),
     "write_declared_table": (prices.write_declared_table, {}, prices_sql.WRITE_DECLARED_TABLE),
+    "bond_quote_revisions": (bonds.bond_quote_revisions, {}, bonds_sql.BOND_QUOTE_REVISIONS),
+    "price_quality_report": (prices.price_quality_report, {}, prices_sql.PRICE_QUALITY_REPORT),
+    "bulk_load_report": (prices.bulk_load_report, {}, prices_sql.BULK_LOAD_REPORT),
 }
 
 SCALES = ["sf0.01", "odd"]
