@@ -202,3 +202,38 @@ def empty_like(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 def today_utc() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
+
+
+def _own_schema(df: DataFrame) -> str:
+    """DDL of ``df``'s own columns, for writes to a table with no separate declaration."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def write_time_partitioned(
+    df: DataFrame, path: str, column: str, unit: str = "MONTH", if_exists: str = "append",
+    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+) -> LoadReport:
+    """Write ``df`` partitioned by the HOUR, DAY, MONTH or YEAR of ``column``.
+
+    Any other unit writes the table unpartitioned.
+    """
+    spec = TableSpec("table", _own_schema(df),
+                     Partitioning(unit.upper(), column), max_rows_per_file)
+    return write_table(df, spec, path, if_exists)
+
+
+def write_range_partitioned(
+    df: DataFrame, path: str, column: str, interval: int, if_exists: str = "append",
+    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+) -> LoadReport:
+    """Write ``df`` partitioned into fixed-width ranges of an integer column (``range_start``)."""
+    spec = TableSpec("table", _own_schema(df),
+                     Partitioning("RANGE", column, interval), max_rows_per_file)
+    return write_table(df, spec, path, if_exists)
+
+
+def write_bounded(df: DataFrame, path: str, max_rows: int = DEFAULT_MAX_ROWS_PER_FILE, if_exists: str = "append") -> LoadReport:
+    """Write ``df`` as Parquet files of at most ``max_rows`` rows each."""
+    spec = TableSpec("table", _own_schema(df),
+                     None, max_rows)
+    return write_table(df, spec, path, if_exists)

@@ -190,3 +190,20 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     plan = prices.read_annual_price_files(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(src_file,prices_annual_)" in plan
+
+
+def test_sink_helpers(spark, scratch):
+    from ekonomi.sinks.tables import write_bounded, write_range_partitioned, write_time_partitioned
+
+    df = spark.createDataFrame([(D(2024, 1, 5), -1), (D(2024, 3, 9), 0), (D(2025, 3, 9), 19)], "d date, code long")
+    rep = write_time_partitioned(df, f"{scratch}/y", "d", "YEAR")
+    assert rep.rows_loaded == 3
+    years = sorted(r.year for r in spark.read.parquet(f"{scratch}/y").select("year").distinct().collect())
+    assert years == [D(2024, 1, 1), D(2025, 1, 1)]
+    write_range_partitioned(df, f"{scratch}/r", "code", 10)
+    starts = sorted(r.range_start for r in spark.read.parquet(f"{scratch}/r").select("range_start").distinct().collect())
+    assert starts == [-10, 0, 10]
+    write_time_partitioned(df, f"{scratch}/u", "d", "WEEK")
+    assert spark.read.parquet(f"{scratch}/u").columns == ["d", "code"]
+    write_bounded(df, f"{scratch}/b", 1)
+    assert spark.read.parquet(f"{scratch}/b").select("_metadata.file_name").distinct().count() == 3
