@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Characters stripped from both ends of feed keys and values: space, tab, CR, LF.
 WHITESPACE = " \t\r\n"
 
+# Every white-space character (Unicode white space, no-break spaces included,
+# and the ASCII separators 0x1C-0x1F), for names compared up to white space.
+ANY_WHITESPACE = "".join(ch for ch in map(chr, range(0x10000)) if ch.isspace())
+
 _DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER = r"^-?[0-9]+$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -40,11 +44,16 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(_ISO_DATE), c.try_cast("date"))
 
 
+def strip_any_ws(c: Column | str) -> Column:
+    """Remove every kind of leading and trailing white space, no-break spaces included."""
+    return F.btrim(col_(c), F.lit(ANY_WHITESPACE))
+
+
 def norm_upper(c: Column | str) -> Column:
     """Trimmed, upper-cased text, used to compare names that vary in case and spacing."""
-    return F.upper(strip_ws(c))
+    return F.upper(strip_any_ws(c))
 
 
 def norm_lower(c: Column | str) -> Column:
     """Trimmed, lower-cased text."""
-    return F.lower(strip_ws(c))
+    return F.lower(strip_any_ws(c))

@@ -138,6 +138,10 @@ def describe_columns(df: DataFrame, cols: list[str], by: list[str] | None = None
         {"q0.25": "q25", "q0.5": "q50", "q0.75": "q75"}
     )
     out = null_safe_join(moments, quarts, keys, "left")
+    if not by:
+        # Every requested measure gets a row, with n = 0 when it has no values.
+        wanted = df.sparkSession.createDataFrame([(c,) for c in cols], "measure string")
+        out = wanted.join(out, "measure", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     return out.select(*keys, "n", "mean", "std", "min_value", "q25", "q50", "q75", "max_value")
 
 

@@ -238,10 +238,11 @@ long AS (
                   ('remaining_months', remaining_months::DOUBLE)) m(measure, value)
   WHERE m.value IS NOT NULL
 )
-SELECT measure, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
-       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
-       max(value) AS max_value
-FROM long GROUP BY measure"""
+SELECT m.measure, count(l.value) AS n, avg(l.value) AS mean, stddev_samp(l.value) AS std, min(l.value) AS min_value,
+       quantile_cont(l.value, 0.25) AS q25, quantile_cont(l.value, 0.5) AS q50, quantile_cont(l.value, 0.75) AS q75,
+       max(l.value) AS max_value
+FROM (VALUES ('tot_vol'), ('daily_change'), ('remaining_annual_payments'), ('remaining_months')) m(measure)
+LEFT JOIN long l USING (measure) GROUP BY m.measure"""
 
 MATURITY_YIELD_HISTOGRAM = "WITH " + FEATURES + r""",
 binned AS (

@@ -4,8 +4,12 @@ The ingest statements use the standard run date 2027-01-10 and the mark of
 'price_records'.
 """
 
+from ..functions.text import ANY_WHITESPACE
 from . import bonds_sql as _bonds_sql
 
+# The white-space characters trimmed from names, as a DuckDB expression.
+_WS = "(" + " || ".join(f"chr({ord(c)})" for c in ANY_WHITESPACE) + ")"
+
 FIRST = r"""
 first_rows AS (
   SELECT date, premise_code, item_code, price, src_file, src_pos FROM (
@@ -31,8 +35,8 @@ LEFT JOIN premises p ON l.premise_code = p.premise_code"""
 
 ITEM_PRICE_BY_STATE_MONTH = "WITH " + FIRST + "," + PREMISES + r""",
 states AS (
-  SELECT DISTINCT premise_code, upper(trim(state, e' \t\r\n')) AS state FROM premises
-  WHERE trim(state, e' \t\r\n') IS NOT NULL
+  SELECT DISTINCT premise_code, upper(trim(state, """ + _WS + r""")) AS state FROM premises
+  WHERE state IS NOT NULL
 )
 SELECT date_trunc('month', f.date)::DATE AS month, f.item_code, s.state, count(*) AS n_obs,
        count(DISTINCT f.premise_code) AS n_premises, avg(f.price) AS mean_price
@@ -41,7 +45,7 @@ WHERE f.price IS NOT NULL
 GROUP BY 1, 2, 3"""
 
 PRICE_DESCRIBE_BY_GROUP = "WITH " + FIRST + r""",
-groups AS (SELECT DISTINCT item_code, lower(trim(item_group, e' \t\r\n')) AS item_group FROM price_items)
+groups AS (SELECT DISTINCT item_code, lower(trim(item_group, """ + _WS + r""")) AS item_group FROM price_items)
 SELECT g.item_group, count(f.price) AS n, avg(f.price) AS mean, stddev_samp(f.price) AS std,
        min(f.price) AS min_price, quantile_cont(f.price, 0.25) AS q25, quantile_cont(f.price, 0.5) AS q50,
        quantile_cont(f.price, 0.75) AS q75, max(f.price) AS max_price

@@ -107,6 +107,9 @@ def test_describe_quartiles_interpolate(spark):
     assert row.std == pytest.approx(np.std([1, 2, 3, 4], ddof=1))
     one = describe_columns(spark.createDataFrame([(7.0,)], "v double"), ["v"]).first()
     assert one.std is None and one.q25 == 7.0
+    none = describe_columns(spark.createDataFrame([(None, 1.0)], "v double, w double"), ["v", "w"])
+    rows = {r.measure: r for r in none.collect()}
+    assert rows["v"].n == 0 and rows["v"].mean is None and rows["v"].q50 is None and rows["w"].n == 1
 
 
 def test_exact_quantiles_match_numpy_on_a_skewed_group(spark):
