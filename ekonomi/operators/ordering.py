@@ -19,7 +19,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     """Add a 1-based position following ``order``; ``order`` must break every tie."""
     spark = df.sparkSession
     shared_dir(spark)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # The range partitioner samples its input in a job of its own; keeping the
+    # input saves computing it twice. The checkpoint then fixes the sorted rows.
+    kept = df.persist()
+    ordered = kept.orderBy(*order).checkpoint(eager=True)
+    kept.unpersist()
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

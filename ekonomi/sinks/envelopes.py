@@ -2,7 +2,7 @@
 
 A dataset is a folder ``<root>/dataset=<name>/`` of JSON-lines files whose
 every line is one envelope ``{"data": [record, ...], "meta": {...}}``. Large
-datasets are split into several envelopes of bounded size by hashing each
+datasets are split into several envelopes of about a set size by hashing each
 record, so no single document (and no single task) has to hold a whole
 dataset; every envelope of a dataset carries the same provenance. Reading
 the folder back and unnesting ``data`` gives the dataset's records.
@@ -58,6 +58,8 @@ def write_envelopes(
     ``path`` must be new: a refresh reads the history it replaces, so it
     writes the replacement elsewhere.
     """
+    # Kept for the sizing count and the write, which would otherwise both recompute it.
+    records = records.persist()
     largest = records.groupBy(by).count().agg(F.max("count")).first()[0] or 0
     pieces = max(1, math.ceil(largest / records_per_envelope))
     chunk = F.pmod(F.xxhash64(*[F.coalesce(F.col(f), F.lit("\u0000")) for f in fields]), F.lit(pieces))
@@ -69,6 +71,7 @@ def write_envelopes(
         .select(by, "data", "meta")
     )
     docs.write.mode("errorifexists").partitionBy(by).json(path)
+    records.unpersist()
 
 
 def read_envelopes(spark: SparkSession, path: str, record: StructType) -> DataFrame:

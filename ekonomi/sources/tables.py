@@ -68,8 +68,11 @@ def labour_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly labour series with NaN measures read as null and repeated rows once.
 
     Rows sharing (series_id, date) are copies, so one row per key is kept.
+    Rows are hash-partitioned by series once: that serves both the dedup and
+    the per-series windows that follow, so they add no further shuffle. A
+    series holds one row per month, so no partition grows with the data.
     """
     df = read_table(spark, tables_dir, "labour_force").select(
         "series_id", "area", "segment", "date", *LABOUR_MEASURES
     )
-    return nan_to_null(df, LABOUR_MEASURES).dropDuplicates(["series_id", "date"])
+    return nan_to_null(df, LABOUR_MEASURES).repartition("series_id").dropDuplicates(["series_id", "date"])

@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ekonomi.operators.cleaning import append_distinct, clean_lookup, dedup_first, drop_zero_yield
@@ -223,3 +225,36 @@ def test_positions_by_major_match_a_full_sort(spark):
     distinct = sorted({(r[1], r[2]) for r in rows}, key=lambda k: ((k[0] is None, k[0] or 0), (k[1] is None, k[1] or 0)))
     want = {k: i + 1 for i, k in enumerate(distinct)}
     assert all(r["rank"] == want[(r.d, r.t)] for r in dense) and len(dense) == 300
+
+
+def test_distinct_values_count_rows(spark):
+    from ekonomi.operators.stats import distinct_values
+
+    df = spark.createDataFrame([("3Y",), ("3Y",), ("10Y",), (None,)], "tenure string")
+    assert {r.tenure: r.n_rows for r in distinct_values(df, "tenure").collect()} == {"3Y": 2, "10Y": 1}
+
+ROWS = st.lists(
+    st.tuples(st.sampled_from(["f1", "f2", "f3"]), st.integers(0, 20), st.integers(0, 3),
+              st.one_of(st.none(), st.floats(-5, 5, allow_nan=False))),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, parts=st.integers(1, 5))
+def test_dedup_and_positions_do_not_depend_on_partitioning(spark, rows, parts):
+    from ekonomi.operators.ordering import positions_by_major
+
+    df = spark.createDataFrame(rows, "src_file string, src_pos long, k long, price double")
+    one = dedup_first(df.coalesce(1), ["k"], ["src_file", "src_pos"], ["price"]).collect()
+    many = dedup_first(df.repartition(parts), ["k"], ["src_file", "src_pos"], ["price"]).collect()
+    assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
+    best = {}
+    for f, p, k, price in rows:
+        if k not in best or (f, p) < best[k][:2]:
+            best[k] = (f, p, price)
+    assert {r.k: (r.src_file, r.src_pos) for r in one} == {k: v[:2] for k, v in best.items()}
+    ranked = positions_by_major(df.repartition(parts), [("k", True)], [("src_file", True), ("src_pos", True)], "r",
+                                dense=True).collect()
+    keys = sorted({(k, f, p) for f, p, k, _ in rows})
+    assert all(r.r == keys.index((r.k, r.src_file, r.src_pos)) + 1 for r in ranked)
