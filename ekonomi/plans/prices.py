@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, iso_text, month_start, utc_date, utc_midnight
@@ -139,15 +139,22 @@ def append_new_rows(candidates: DataFrame, plan: IngestPlan, target_path: str) -
     """Append the candidates whose keys are not stored yet; observe count, dates and mark.
 
     Only target partitions from the mark's month on are read for the key check.
+    The mark candidate is the latest date among all first-in-file-order rows
+    from files before the first missing month, stored now or by an earlier
+    attempt that stopped before writing its mark, so a rerun after such a stop
+    ends with the mark of one uninterrupted run.
     """
     spark = candidates.sparkSession
     first = first_in_file_order(candidates).withColumn("day", F.col("date")).withColumn("date", utc_midnight("date"))
+    before_gap = F.lit(True) if plan.gap is None else file_month(F.col("src_file")) < F.lit(plan.gap)
+    marks = Observation("ingest_mark")
+    first = first.observe(marks, F.max(F.when(before_gap, F.col("day"))).alias("mark_candidate"))
     if table_exists(spark, target_path):
         stored = spark.read.parquet(target_path).where(F.col("month") >= F.lit(plan.mark.replace(day=1)))
         first = first.join(stored.select(*KEYS), KEYS, "left_anti")
-    before_gap = F.lit(True) if plan.gap is None else file_month(F.col("src_file")) < F.lit(plan.gap)
-    mark_metric = F.max(F.when(before_gap, F.col("day"))).alias("mark_candidate")
-    return write_table(first, PRICE_RECORDS, target_path, "append", "day", [mark_metric])
+    report = write_table(first, PRICE_RECORDS, target_path, "append", "day")
+    report.extra["mark_candidate"] = marks.get.get("mark_candidate")
+    return report
 
 
 def next_mark(plan: IngestPlan, report: LoadReport | None) -> dt.date | None:
@@ -202,7 +209,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*PRICE_RECORDS.columns)
 
 
-def _ingest_once(spark: SparkSession, tables_dir: str, today) -> tuple[IngestResult, str, str]:
+def ingest_into_new_state(spark: SparkSession, tables_dir: str, today) -> tuple[IngestResult, str, str]:
+    """One ingest run into an empty price_records, with state started from the delivered marks.
+
+    Returns the result and the paths of the target table and the state table.
+    """
     state = work_dir(spark, "price_ingest")
     marks_path = init_state(spark, tables_dir, state)
     target = f"{state}/price_records"
@@ -215,13 +226,13 @@ def _ingest_once(spark: SparkSession, tables_dir: str, today) -> tuple[IngestRes
 
 def ingest_prices(spark: SparkSession, tables_dir: str, today: dt.date | str) -> DataFrame:
     """Run the ingest into an empty price_records and return what it stored."""
-    _, target, _ = _ingest_once(spark, tables_dir, today)
+    _, target, _ = ingest_into_new_state(spark, tables_dir, today)
     return read_records(spark, target)
 
 
 def load_audit(spark: SparkSession, tables_dir: str, today: dt.date | str) -> DataFrame:
     """Rows added by one ingest run, with the first, last and number of dates covered."""
-    result, _, _ = _ingest_once(spark, tables_dir, today)
+    result, _, _ = ingest_into_new_state(spark, tables_dir, today)
     return audit_frame(spark, result.report)
 
 
@@ -237,7 +248,7 @@ def audit_frame(spark: SparkSession, report: LoadReport | None) -> DataFrame:
 
 def advance_watermark(spark: SparkSession, tables_dir: str, today: dt.date | str) -> DataFrame:
     """The mark appended by one ingest run, read back from the state table."""
-    result, _, marks_path = _ingest_once(spark, tables_dir, today)
+    result, _, marks_path = ingest_into_new_state(spark, tables_dir, today)
     table = result.plan.table
     marks = spark.read.parquet(marks_path).where(F.col("tablename") == table)
     return marks.agg(F.max(F.col("latest_date").try_cast("date")).alias("m")).select(

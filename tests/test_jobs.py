@@ -238,3 +238,20 @@ def test_envelope_files_read_like_the_envelope_table(spark, scratch):
                  .select("fund", "pos", "year", "dividend", "bonus").collect())
     assert got == [("asnb.json", 0, 1990, 8.0, 1.0), ("asnb.json", 1, 1991, None, 0.0),
                    ("kwsp.json", 0, 2025, 6.3, 0.0), ("kwsp.json", 1, 2024, 6.3, 0.0)]
+
+
+def test_rerun_after_all_rows_stored_but_no_mark(spark, scratch):
+    rows = [("prices_2024-02.parquet", i, D(2024, 2, 1 + i % 28), i % 5, i % 3, float(i)) for i in range(60)]
+    rows += [("prices_2024-03.parquet", i, D(2024, 2, 20 + i % 9), i % 5, i % 3, float(-i)) for i in range(30)]
+    rows += [("prices_2024-01.parquet", 0, D(2024, 1, 31), 9, 9, 1.0)]
+    landing = landing_rows(spark, rows)
+    marks = marks_table(spark, f"{scratch}/marks", [("price_records", "2024-01-31")])
+    target = f"{scratch}/t"
+    plan = prices.plan_ingest(landing, spark.read.parquet(marks), D(2024, 3, 31))
+    stored = prices.append_new_rows(prices.candidate_rows(landing, plan), plan, target)
+    assert spark.read.parquet(marks).count() == 1
+    again = prices.run_price_ingest(spark, landing, marks, target, D(2024, 3, 31))
+    assert stored.extra["mark_candidate"] == D(2024, 2, 28)
+    assert again.rows_loaded == 0 and again.new_mark == D(2024, 2, 28)
+    back = prices.read_records(spark, target)
+    assert back.count() == back.select(*prices.KEYS).distinct().count() == stored.rows_loaded
