@@ -484,18 +484,30 @@ def coupon_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series_by_group(mgs, "trading_date", "coupon", "tenure", "mean_coupon")
 
 
-def yield_curve(
-    spark: SparkSession, tables_dir: str, short: str = "3Y", long: str = "10Y"
-) -> DataFrame:
-    """Quarterly long-minus-short mean closing yield and whether the curve is inverted."""
-    q = _gii(spark, tables_dir).withColumn("quarter", quarter_start("trading_date"))
+def curve_slope(quotes: DataFrame, period: str, short: str = "3Y", long: str = "10Y") -> DataFrame:
+    """Per ``period`` value: mean closing yields of two tenures, their spread and inversion."""
     close = F.col("tra_yie_close")
-    out = q.groupBy("quarter").agg(
+    out = quotes.groupBy(period).agg(
         F.avg(F.when(F.col("tenure") == short, close)).alias("short_mean"),
         F.avg(F.when(F.col("tenure") == long, close)).alias("long_mean"),
     )
     spread = F.col("long_mean") - F.col("short_mean")
-    return out.select("quarter", "short_mean", "long_mean", spread.alias("spread"), (spread < 0).alias("inverted"))
+    return out.select(period, "short_mean", "long_mean", spread.alias("spread"), (spread < 0).alias("inverted"))
+
+
+def yield_curve(
+    spark: SparkSession, tables_dir: str, short: str = "3Y", long: str = "10Y"
+) -> DataFrame:
+    """Quarterly long-minus-short mean closing yield and whether the curve is inverted."""
+    q = _gii(spark, tables_dir).withColumn("quarter", quarter_start("trading_date"))
+    return curve_slope(q, "quarter", short, long)
+
+
+def yield_spread_daily(
+    spark: SparkSession, tables_dir: str, short: str = "3Y", long: str = "10Y"
+) -> DataFrame:
+    """The same slope per trading day: the data behind a daily inversion chart."""
+    return curve_slope(_gii(spark, tables_dir), "trading_date", short, long)
 
 
 # ---------------------------------------------------------------- data quality

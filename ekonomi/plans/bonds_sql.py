@@ -299,3 +299,12 @@ SELECT instrument, trading_date, tenure, maturity_month, maturity_year, count(*)
        min(CASE WHEN regexp_full_match(tra_yie_close, {_DEC}) THEN TRY_CAST(tra_yie_close AS DOUBLE) END) AS min_close,
        max(CASE WHEN regexp_full_match(tra_yie_close, {_DEC}) THEN TRY_CAST(tra_yie_close AS DOUBLE) END) AS max_close
 FROM distinct_records GROUP BY ALL HAVING count(*) > 1"""
+
+YIELD_SPREAD_DAILY = "WITH " + PREPARED + r""",
+d AS (
+  SELECT trading_date,
+         avg(tra_yie_close) FILTER (WHERE tenure = '3Y') AS short_mean,
+         avg(tra_yie_close) FILTER (WHERE tenure = '10Y') AS long_mean
+  FROM gii GROUP BY 1
+)
+SELECT trading_date, short_mean, long_mean, long_mean - short_mean AS spread, long_mean - short_mean < 0 AS inverted FROM d"""

@@ -78,3 +78,28 @@ def stamp_provenance(
     """Every envelope's provenance with the first source restamped."""
     env = fund_envelopes(spark, tables_dir)
     return env.select("fund", stamp(F.col("meta"), today, start).alias("meta"))
+
+
+def return_summary(rows: DataFrame) -> DataFrame:
+    """Per fund: years covered, mean and sample deviation of the dividend, the best and
+    worst year (earliest on ties) and the number of years paying a bonus."""
+    div = F.col("dividend")
+    best_key = F.when(div.isNotNull(), F.struct((-div).alias("neg"), F.col("year")))
+    worst_key = F.when(div.isNotNull(), F.struct(div.alias("div"), F.col("year")))
+    return rows.groupBy("fund").agg(
+        F.countDistinct("year").alias("n_years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.avg(div).alias("mean_dividend"),
+        F.stddev_samp(div).alias("std_dividend"),
+        F.min_by("year", best_key).alias("best_year"),
+        F.min_by("year", worst_key).alias("worst_year"),
+        F.countDistinct(F.when(F.col("bonus") > 0, F.col("year"))).alias("bonus_years"),
+    )
+
+
+def fund_return_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dividend level, volatility and extremes of every fund over its delivered years."""
+    return return_summary(envelope_returns(fund_envelopes(spark, tables_dir)).withColumn(
+        "fund", F.regexp_replace("fund", r"\.json$", "")
+    ))

@@ -20,3 +20,13 @@ SELECT fund, struct_pack(data_sources := list_transform(meta.data_sources, lambd
                                           notes := 'Data from 2006-09-29 to 2027-01-10')
               ELSE s END)) AS meta
 FROM fund_envelopes"""
+
+FUND_RETURN_SUMMARY = r"""
+WITH elems AS (SELECT regexp_replace(fund, '\.json$', '') AS fund, unnest(data) AS r FROM fund_envelopes),
+rows AS (SELECT fund, r.year AS year, r.dividend AS dividend, r.bonus AS bonus FROM elems)
+SELECT fund, count(DISTINCT year) AS n_years, min(year) AS first_year, max(year) AS last_year,
+       avg(dividend) AS mean_dividend, stddev_samp(dividend) AS std_dividend,
+       arg_min(year, (-dividend, year)) FILTER (WHERE dividend IS NOT NULL) AS best_year,
+       arg_min(year, (dividend, year)) FILTER (WHERE dividend IS NOT NULL) AS worst_year,
+       count(DISTINCT year) FILTER (WHERE bonus > 0) AS bonus_years
+FROM rows GROUP BY fund"""

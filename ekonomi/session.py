@@ -30,16 +30,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder every executor can reach, so tables that
     cut lineage or hold job output go there. A session without the setting
-    (a local test session) gets a fresh temporary folder, which is also
-    registered as the checkpoint folder.
+    (a local test session) gets a fresh temporary folder, registered as the
+    checkpoint folder of its context.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ekonomi-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="ekonomi-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not spark.sparkContext.getCheckpointDir():
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 

@@ -69,6 +69,8 @@ CASES = {
     "bond_quote_revisions": (bonds.bond_quote_revisions, {}, bonds_sql.BOND_QUOTE_REVISIONS),
     "price_quality_report": (prices.price_quality_report, {}, prices_sql.PRICE_QUALITY_REPORT),
     "bulk_load_report": (prices.bulk_load_report, {}, prices_sql.BULK_LOAD_REPORT),
+    "yield_spread_daily": (bonds.yield_spread_daily, {}, bonds_sql.YIELD_SPREAD_DAILY),
+    "fund_return_summary": (funds.fund_return_summary, {}, funds_sql.FUND_RETURN_SUMMARY),
 }
 
 SCALES = ["sf0.01", "odd"]
