@@ -29,6 +29,7 @@ def utc_instant(value: dt.datetime) -> Column:
 
 
 def month_start(d: Column | str) -> Column:
+    """First day of the calendar month."""
     return F.trunc(col_(d), "month")
 
 
@@ -55,4 +56,5 @@ def safe_make_date(year: Column, month: Column, day: Column | int = 1) -> Column
 
 
 def as_date(value: dt.date | str) -> dt.date:
+    """A date from a date or ISO 'YYYY-MM-DD' text."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

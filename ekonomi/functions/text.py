@@ -18,6 +18,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def col_(c: Column | str) -> Column:
+    """A Column from a Column or a column name."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -248,14 +248,17 @@ def pending_bond_days(spark: SparkSession, tables_dir: str, today: dt.date | str
 
 
 def cast_bond_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed investment-issue and securities quotes from the distinct stored records."""
     return cast_quotes(distinct_records(_decoded(spark, tables_dir)))
 
 
 def drop_zero_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed quotes without exactly-zero closing yields; missing yields are kept."""
     return drop_zero_yield(cast_quotes(distinct_records(_decoded(spark, tables_dir))))
 
 
 def prepare_bond_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned, typed quote tables with their sort rank, the start of every bond analysis."""
     return _prepared(spark, tables_dir)
 
 
@@ -264,6 +267,7 @@ def prepare_bond_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class RefreshReport:
+    """Where a refresh saved its datasets, how many responses it used and how many failed to decode."""
     path: str
     responses_used: int
     unparsed: int
@@ -326,6 +330,7 @@ def refresh_bond_history(
 
 
 def table_exists_json(spark: SparkSession, path: str) -> bool:
+    """Whether JSON envelopes have been written at ``path``."""
     try:
         spark.read.schema("data string").json(path).limit(1).count()
         return True
@@ -336,6 +341,7 @@ def table_exists_json(spark: SparkSession, path: str) -> bool:
 
 
 def saved_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of every saved dataset, read back from its envelopes."""
     docs = read_envelopes(spark, path, RECORD_SCHEMA)
     return envelope_records(docs, ["dataset"]).select("dataset", *QUOTE_FIELDS)
 
@@ -378,6 +384,7 @@ def write_bond_envelopes(spark: SparkSession, tables_dir: str, today: dt.date |
 
 @dataclass
 class BondLoad:
+    """Load reports of the two declared bond tables."""
     gii: LoadReport
     mgs: LoadReport
 
@@ -417,6 +424,7 @@ def bulk_load_bonds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def maturity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Investment-issue quotes with quarter, maturity and issue dates and remaining payments and months."""
     return _features(spark, tables_dir)
 
 
@@ -457,15 +465,18 @@ def distinct_tenures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bond_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of the seven quote measures."""
     return correlation_matrix(_features(spark, tables_dir), CORRELATION_COLUMNS)
 
 
 def bond_correlations_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The correlation matrix computed per tenure in one aggregation."""
     f = _features(spark, tables_dir).where(F.col("tenure").isNotNull())
     return correlation_matrix(f, CORRELATION_COLUMNS, ["tenure"])
 
 
 def bond_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, range and interpolated quartiles of four quote measures."""
     d = describe_columns(_features(spark, tables_dir), DESCRIBE_COLUMNS)
     return d.select("measure", "n", "mean", "std", "min_value", "q25", "q50", "q75", "max_value")
 
@@ -476,10 +487,12 @@ def maturity_yield_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closing_yield_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean closing yield per trading day and tenure: the historical yield chart's data."""
     return series_by_group(_gii(spark, tables_dir), "trading_date", "tra_yie_close", "tenure", "mean_close")
 
 
 def coupon_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean coupon per trading day and tenure of the securities: the securities chart's data."""
     mgs = _clean(spark, tables_dir).where(F.col("instrument") == "mgs")
     return series_by_group(mgs, "trading_date", "coupon", "tenure", "mean_coupon")
 

@@ -44,6 +44,7 @@ def fund_rows(returns: DataFrame) -> DataFrame:
 
 
 def read_fund_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per yearly return of every fund envelope, with its file name and position."""
     return envelope_returns(fund_envelopes(spark, tables_dir))
 
 

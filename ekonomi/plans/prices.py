@@ -51,6 +51,7 @@ LANDING_COLUMNS = ["src_file", "src_pos", "date", "premise_code", "item_code", "
 
 
 def monthly_file(month: dt.date) -> str:
+    """Name of a month's landed price file."""
     return f"prices_{month:%Y-%m}.parquet"
 
 
@@ -87,6 +88,7 @@ def available_files(landing: DataFrame, names: list[str]) -> list[str]:
 
 @dataclass
 class IngestPlan:
+    """What one ingest run will read: the mark, pending months, files present and the first gap."""
     table: str
     today: dt.date
     mark: dt.date | None
@@ -126,6 +128,7 @@ def first_in_file_order(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestResult:
+    """The outcome of one ingest run: its plan, the new mark and the load report."""
     plan: IngestPlan
     new_mark: dt.date | None
     report: LoadReport | None
@@ -166,6 +169,7 @@ def next_mark(plan: IngestPlan, report: LoadReport | None) -> dt.date | None:
 
 
 def append_mark(spark: SparkSession, marks_path: str, table: str, mark: dt.date) -> None:
+    """Append one mark row to the state table (only after the rows it covers are stored)."""
     row = spark.createDataFrame([(table, mark.isoformat())], INGEST_MARKS.schema)
     write_table(row, INGEST_MARKS, marks_path, "append")
 
@@ -237,6 +241,7 @@ def load_audit(spark: SparkSession, tables_dir: str, today: dt.date | str) -> Da
 
 
 def audit_frame(spark: SparkSession, report: LoadReport | None) -> DataFrame:
+    """A load report as a one-row DataFrame."""
     rows = report.rows_loaded if report else 0
     first = report.first if report and rows else None
     last = report.last if report and rows else None
@@ -259,12 +264,14 @@ def advance_watermark(spark: SparkSession, tables_dir: str, today: dt.date | str
 def watermark_status(
     spark: SparkSession, tables_dir: str, today: dt.date | str, table: str = TARGET_TABLE
 ) -> DataFrame:
+    """The stored mark of ``table`` and whether it is up to date on ``today``."""
     return status_of(tables.ingest_marks(spark, tables_dir), table, today)
 
 
 def pending_months(
     spark: SparkSession, tables_dir: str, today: dt.date | str, table: str = TARGET_TABLE
 ) -> DataFrame:
+    """Months from the mark's to today's with their file names and availability."""
     landing = tables.price_landing(spark, tables_dir)
     return pending_months_of(tables.ingest_marks(spark, tables_dir), table, today, landing)
 
@@ -296,6 +303,7 @@ def prices_after_mark(
 
 
 def read_annual_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the annual backfill files, found by name prefix in one scan."""
     return annual_rows(tables.price_landing(spark, tables_dir))
 
 
@@ -322,6 +330,7 @@ def load_annual_files(spark: SparkSession, landing: DataFrame, target: str) -> t
 
 
 def bulk_load_prices(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Backfill every annual-file row into price_records and read the table back."""
     target = target or f"{work_dir(spark, 'price_backfill')}/price_records"
     load_annual_files(spark, tables.price_landing(spark, tables_dir), target)
     return read_records(spark, target)
@@ -412,6 +421,7 @@ def enrich(prices: DataFrame, items: DataFrame, premises: DataFrame) -> DataFram
 
 
 def enrich_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed price row with its item and premise attributes."""
     landing = tables.price_landing(spark, tables_dir)
     out = enrich(landing, tables.price_items(spark, tables_dir), tables.price_premises(spark, tables_dir))
     return out.select(
@@ -456,6 +466,7 @@ def price_describe_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Equal-width bins of deduplicated prices between their minimum and maximum."""
     return histogram_1d(dedup_first_prices(spark, tables_dir), "price", bins)
 
 

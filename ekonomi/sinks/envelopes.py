@@ -30,6 +30,7 @@ DEFAULT_RECORDS_PER_ENVELOPE = 100_000
 
 
 def envelope_schema(record: StructType) -> StructType:
+    """Schema of an envelope whose ``data`` holds ``record`` structs."""
     return StructType([StructField("data", ArrayType(record)), StructField("meta", META)])
 
 

@@ -10,7 +10,6 @@ same pass, so an audit needs no second scan.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,11 +64,11 @@ def range_start(c: Column, interval: int) -> Column:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A declared table: name, column DDL, partitioning and the cap on rows per file."""
     name: str
     schema: str
     partitioning: Partitioning | None = None
     max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE
-    description: dict[str, str] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
@@ -196,14 +195,6 @@ def read_declared(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def empty_like(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    return spark.createDataFrame([], spec.struct)
-
-
-def today_utc() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()
-
-
 def _own_schema(df: DataFrame) -> str:
     """DDL of ``df``'s own columns, for writes to a table with no separate declaration."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

@@ -26,6 +26,7 @@ def read_prefixed(spark: SparkSession, directory: str, prefix: str, columns: lis
 
 
 def monthly_file_names(months: list[dt.date], pattern: str = "prices_{:%Y-%m}.parquet") -> list[str]:
+    """File names of the given months under ``pattern``."""
     return [pattern.format(m) for m in months]
 
 

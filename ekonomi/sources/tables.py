@@ -16,6 +16,7 @@ LABOUR_MEASURES = ["lf", "lf_employed", "lf_unemployed", "lf_outside", "p_rate",
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the delivered table ``name`` in a data folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -39,28 +40,33 @@ def price_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item lookup as delivered."""
     return read_table(spark, tables_dir, "price_items").select(
         "item_code", "item", "unit", "item_group", "item_category"
     )
 
 
 def price_premises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The premise lookup as delivered (codes held as floating point)."""
     return read_table(spark, tables_dir, "price_premises").select(
         "premise_code", "premise", "address", "premise_type", "state", "district"
     )
 
 
 def bond_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bond feed's fetch log."""
     return read_table(spark, tables_dir, "bond_responses").select(
         "fetch_id", "request_date", "fetched_at", "status", "body"
     )
 
 
 def ingest_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The append-only ingest state."""
     return read_table(spark, tables_dir, "ingest_marks").select("tablename", "latest_date")
 
 
 def fund_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fund return envelopes, one row per file."""
     return read_table(spark, tables_dir, "fund_envelopes").select("fund", "data", "meta")
 
 
