@@ -16,7 +16,7 @@ from ..session import shared_dir
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position following ``order``; ``order`` must break every tie."""
+    """Add a 1-based long position following ``order``; ``order`` must break every tie."""
     spark = df.sparkSession
     shared_dir(spark)
     # The range partitioner samples its input in a job of its own; keeping the
@@ -32,7 +32,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
     out = tagged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("int")).drop(
+    return out.withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("long")).drop(
         "_part", "_row", "_offset"
     )
 
