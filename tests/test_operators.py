@@ -258,3 +258,30 @@ def test_dedup_and_positions_do_not_depend_on_partitioning(spark, rows, parts):
                                 dense=True).collect()
     keys = sorted({(k, f, p) for f, p, k, _ in rows})
     assert all(r.r == keys.index((r.k, r.src_file, r.src_pos)) + 1 for r in ranked)
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from ekonomi.operators.joins import broadcast_if_small, lookup_join
+
+    facts = spark.range(50).select((F.col("id") % 7).alias("k"))
+    lookup = spark.createDataFrame([(i, "x" * 40) for i in range(5)], "k long, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(facts.join(broadcast_if_small(lookup), "k"))
+        # Five rows of about 60 bytes: over a 200-byte bound, or a 4-row bound, it is not broadcast.
+        assert "BroadcastHashJoin" not in _plan(facts.join(broadcast_if_small(lookup, max_bytes=200), "k"))
+        assert "BroadcastHashJoin" not in _plan(facts.join(broadcast_if_small(lookup, max_rows=4), "k"))
+        joined = lookup_join(facts, lookup, "k")
+        assert joined.count() == 50 and joined.where(F.col("name").isNull()).count() == 14
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
