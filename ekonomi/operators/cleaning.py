@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import broadcast_if_small
+
+# Positions within one file are packed below this many bits of a long
+# (about 10**12 rows per file); the file's rank takes the bits above.
+POSITION_BITS = 40
+
 
 def drop_zero_yield(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Drop rows where any of ``cols`` (closing yield by default) is exactly zero.
@@ -37,6 +43,35 @@ def dedup_first(df: DataFrame, keys: list[str], order: list[str], payload: list[
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in payload + order])
 
 
+def dedup_first_by_file(df: DataFrame, keys: list[str], file_col: str, pos_col: str, payload: list[str]) -> DataFrame:
+    """Keep, for each key, the first row by (file name, position in the file).
+
+    The result equals ``dedup_first(df, keys, [file_col, pos_col], payload)``.
+    Each file name is replaced by its rank among the distinct files (a table
+    with one row per file) and packed with the position into one long, so the
+    aggregation buffers are fixed-width and Spark runs a hash aggregate,
+    combined map-side, instead of sorting every row on both sides of the
+    shuffle. Positions must be set, non-negative and below 2**40; payload
+    columns should be fixed-width (numbers, dates) for the hash path.
+    """
+    pos_type = df.schema[pos_col].dataType
+    files = df.select(file_col).distinct()
+    # One row per file, so this ranking window is small by construction.
+    ranks = files.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1).cast("long").alias("_file_rank"))
+    ranks = broadcast_if_small(ranks.persist())
+    order = F.shiftleft(F.col("_file_rank"), POSITION_BITS) + F.col(pos_col).cast("long")
+    tagged = df.join(ranks, file_col).withColumn("_order", order)
+    first = tagged.groupBy(*keys).agg(
+        F.min("_order").alias("_order"), *[F.min_by(c, "_order").alias(c) for c in payload]
+    )
+    first = first.select(
+        "*",
+        F.shiftright("_order", POSITION_BITS).alias("_file_rank"),
+        F.col("_order").bitwiseAND((1 << POSITION_BITS) - 1).cast(pos_type).alias(pos_col),
+    )
+    return first.join(ranks, "_file_rank").select(*keys, *payload, file_col, pos_col)
+
+
 def append_distinct(history: DataFrame, fresh: DataFrame, cols: list[str]) -> DataFrame:
     """Union two record sets by column name and keep rows distinct over ``cols``.
 

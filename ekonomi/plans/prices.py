@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, iso_text, month_start, utc_date, utc_midnight
 from ..functions.text import norm_lower, norm_upper
-from ..operators.cleaning import clean_lookup, dedup_first
+from ..operators.cleaning import clean_lookup, dedup_first_by_file
 from ..operators.filters import after_watermark
 from ..operators.incremental import current_mark, pending_months as pending_months_of, watermark_status as status_of
 from ..operators.joins import broadcast_if_small
@@ -46,7 +46,6 @@ from ..sources import tables
 TARGET_TABLE = "price_records"
 ANNUAL_PREFIX = "prices_annual_"
 KEYS = ["date", "premise_code", "item_code"]
-FILE_ORDER = ["src_file", "src_pos"]
 LANDING_COLUMNS = ["src_file", "src_pos", "date", "premise_code", "item_code", "price"]
 
 
@@ -123,7 +122,7 @@ def candidate_rows(landing: DataFrame, plan: IngestPlan) -> DataFrame:
 
 def first_in_file_order(rows: DataFrame) -> DataFrame:
     """One row per (date, premise, item): the first by file name, then position."""
-    return dedup_first(rows, KEYS, FILE_ORDER, ["price"])
+    return dedup_first_by_file(rows, KEYS, "src_file", "src_pos", ["price"])
 
 
 @dataclass

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import utc_midnight
-from ..operators.cleaning import dedup_first
+from ..operators.cleaning import dedup_first_by_file
 from ..sinks.tables import PRICE_RECORDS, table_exists, write_table
 
 LANDED_SCHEMA = "src_pos bigint, date date, premise_code bigint, item_code bigint, price double"
@@ -96,7 +96,7 @@ class PriceBatchWriter:
         if self.start_mark is not None:
             kept = kept.where(F.col("date") > F.lit(self.start_mark))
         kept = kept.where(F.col("_cut").isNull() | (F.col("date") >= F.col("_cut")))
-        first = dedup_first(kept, KEYS, ["_file", "src_pos"], ["price"]).withColumn("day", F.col("date"))
+        first = dedup_first_by_file(kept, KEYS, "_file", "src_pos", ["price"]).withColumn("day", F.col("date"))
         first = first.withColumn("date", utc_midnight("day"))
         if table_exists(spark, self.target):
             stored = spark.read.parquet(self.target)

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ekonomi.operators.cleaning import append_distinct, clean_lookup, dedup_first, drop_zero_yield
+from ekonomi.operators.cleaning import append_distinct, clean_lookup, dedup_first, dedup_first_by_file, drop_zero_yield
 from ekonomi.operators.filters import after_watermark, event_window
 from ekonomi.operators.incremental import high_water_mark, pending_days, stamp_provenance
 from ekonomi.operators.ordering import dense_rank_by, number_rows
@@ -254,6 +254,9 @@ def test_dedup_and_positions_do_not_depend_on_partitioning(spark, rows, parts):
         if k not in best or (f, p) < best[k][:2]:
             best[k] = (f, p, price)
     assert {r.k: (r.src_file, r.src_pos) for r in one} == {k: v[:2] for k, v in best.items()}
+    packed = dedup_first_by_file(df.repartition(parts), ["k"], "src_file", "src_pos", ["price"])
+    assert packed.schema == dedup_first(df, ["k"], ["src_file", "src_pos"], ["price"]).schema
+    assert sorted(map(tuple, packed.collect()), key=repr) == sorted(map(tuple, one), key=repr)
     ranked = positions_by_major(df.repartition(parts), [("k", True)], [("src_file", True), ("src_pos", True)], "r",
                                 dense=True).collect()
     keys = sorted({(k, f, p) for f, p, k, _ in rows})
