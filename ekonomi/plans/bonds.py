@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -53,6 +53,7 @@ from ..sources.feed import (
     list_size,
     parse_responses,
     passes_gate,
+    record_field,
 )
 
 # First trading day the feed serves; the start of the coverage note.
@@ -216,7 +217,6 @@ def flatten_bond_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept fetches ordered by first securities trading date, then update stamp, then id."""
-    from ..sources.feed import record_field
 
     kept = gate_on_securities(_decoded(spark, tables_dir))
     first_rec = F.col("feed.data").getField(DATASET_OF["mgs"])[0]
@@ -305,8 +305,6 @@ def refresh_bond_history(
     days = pending_days(marks.agg(F.max("mark_date").alias("mark")), today)
     # One row per calendar day, so the day list is small and bounded by the calendar.
     wanted = responses.join(F.broadcast(days.select(F.col("day").alias("request_date"))), "request_date", "left_semi")
-    from pyspark.sql import Observation
-
     obs = Observation("bond_refresh")
     decoded = decoded_responses(wanted).observe(
         obs, F.count(F.lit(1)).alias("used"), F.count(F.when(~F.col("parsed"), 1)).alias("unparsed")

@@ -28,7 +28,7 @@ from ..operators.cleaning import clean_lookup, dedup_first_by_file
 from ..operators.filters import after_watermark
 from ..operators.incremental import current_mark, pending_months as pending_months_of, watermark_status as status_of
 from ..operators.joins import broadcast_if_small
-from ..operators.stats import approx_quantiles, describe_columns, histogram_1d
+from ..operators.stats import approx_quantiles, describe_columns, exact_quantiles, histogram_1d
 from ..session import work_dir
 from ..sinks.tables import (
     INGEST_MARKS,
@@ -484,8 +484,6 @@ def price_anomalies(obs: DataFrame, factor: float = 50.0) -> DataFrame:
     The median is exact, from the distributed quantile operator, so a very
     common item is never gathered into one task.
     """
-    from ..operators.stats import exact_quantiles
-
     counts = obs.groupBy("item_code").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.count(F.when(F.col("price").isNull(), 1)).alias("n_missing"),
