@@ -29,12 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is the folder every executor can reach, so tables that
-    cut lineage or hold job output go there. A session without the setting
-    (a local test session) gets a fresh temporary folder, registered as the
-    checkpoint folder of its context.
+    cut lineage or hold job output go there. A local session without the
+    setting (such as a test session) gets a fresh temporary folder, registered
+    as the checkpoint folder of its context; a cluster session without it is
+    an error, since a folder on one machine is not shared.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ekonomi-"))
         base = spark.sparkContext.getCheckpointDir()
     elif not spark.sparkContext.getCheckpointDir():
