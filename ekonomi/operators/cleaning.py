@@ -59,7 +59,12 @@ def dedup_first_by_file(df: DataFrame, keys: list[str], file_col: str, pos_col:
     # One row per file, so this ranking window is small by construction.
     ranks = files.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1).cast("long").alias("_file_rank"))
     ranks = broadcast_if_small(ranks.persist())
-    order = F.shiftleft(F.col("_file_rank"), POSITION_BITS) + F.col(pos_col).cast("long")
+    pos = F.col(pos_col).cast("long")
+    # A position outside the packed range fails the job rather than mis-ordering rows.
+    pos = F.when(pos.between(0, (1 << POSITION_BITS) - 1), pos).otherwise(
+        F.raise_error(F.concat(F.lit(f"{pos_col} outside [0, 2^{POSITION_BITS}): "), pos.cast("string")))
+    )
+    order = F.shiftleft(F.col("_file_rank"), POSITION_BITS) + pos
     tagged = df.join(ranks, file_col).withColumn("_order", order)
     first = tagged.groupBy(*keys).agg(
         F.min("_order").alias("_order"), *[F.min_by(c, "_order").alias(c) for c in payload]

@@ -288,3 +288,11 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
         assert joined.count() == 50 and joined.where(F.col("name").isNull()).count() == 14
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_dedup_by_file_rejects_positions_it_cannot_pack(spark):
+    df = spark.createDataFrame([("f1", 1 << 40, 1, 2.0), ("f1", 3, 1, 1.0)], "src_file string, src_pos long, k long, price double")
+    with pytest.raises(Exception, match="outside"):
+        dedup_first_by_file(df, ["k"], "src_file", "src_pos", ["price"]).collect()
+    ok = dedup_first_by_file(df.where("src_pos < 100"), ["k"], "src_file", "src_pos", ["price"]).collect()
+    assert [tuple(r) for r in ok] == [(1, 1.0, "f1", 3)]
