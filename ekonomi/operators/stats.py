@@ -180,19 +180,22 @@ def histogram_2d(
 def histogram_1d(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins between the minimum and maximum of ``col`` (non-null, non-NaN).
 
-    When every value is equal the range widens to value +- 0.5. The range is
-    a scalar subquery of the same plan, so the input's shuffle is shared by
-    the range and the counts. Every bin is returned, empty ones with n = 0.
+    When every value is equal the range widens to value +- 0.5. The two
+    bounds come from one aggregation (two numbers reach the driver); the
+    counts are then a second pass that combines map-side. Every bin is
+    returned, empty ones with n = 0; with no values the bins have null edges.
     """
     vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    lo0, hi0 = vals.select(F.min("v")).scalar(), vals.select(F.max("v")).scalar()
-    same = lo0 == hi0
-    lo = F.when(same, lo0 - F.lit(0.5)).otherwise(lo0)
-    hi = F.when(same, hi0 + F.lit(0.5)).otherwise(hi0)
-    width = (hi - lo) / F.lit(bins)
+    lo0, hi0 = vals.agg(F.min("v"), F.max("v")).first()
+    edges = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    if lo0 is None:
+        null = F.lit(None).cast("double")
+        return edges.select("bin", null.alias("lo"), null.alias("hi"), F.lit(0).cast("long").alias("n"))
+    if lo0 == hi0:
+        lo0, hi0 = lo0 - 0.5, hi0 + 0.5
+    lo, width = F.lit(lo0), (F.lit(hi0) - F.lit(lo0)) / F.lit(bins)
     binned = vals.select(F.least(F.floor((F.col("v") - lo) / width).cast("int"), F.lit(bins - 1)).alias("bin"))
     counts = binned.groupBy("bin").count()
-    edges = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     edge_lo = lo + F.col("bin") * width
     return edges.join(counts, "bin", "left").select(
         "bin",
