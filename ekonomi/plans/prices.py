@@ -482,23 +482,24 @@ def price_anomalies(obs: DataFrame, factor: float = 50.0) -> DataFrame:
     prices exceed ``factor`` times that median (such as prices entered 100x too large).
 
     The median is exact, from the distributed quantile operator, so a very
-    common item is never gathered into one task.
+    common item is never gathered into one task. The per-item medians (one
+    row per item) are joined to every observation, and all counts come from
+    one aggregation that combines map-side.
     """
-    counts = obs.groupBy("item_code").agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.count(F.when(F.col("price").isNull(), 1)).alias("n_missing"),
-        F.count(F.when(F.col("price") == 0, 1)).alias("n_zero"),
-    )
     medians = exact_quantiles(obs.where(F.col("price") > 0), ["item_code"], "price", [0.5]).withColumnRenamed(
         "q0.5", "median_price"
     )
-    flagged = obs.join(broadcast_if_small(medians), "item_code").groupBy("item_code").agg(
-        F.count(F.when(F.col("price") > F.col("median_price") * factor, 1)).alias("n_extreme")
-    )
-    out = counts.join(medians, "item_code", "left").join(flagged, "item_code", "left")
-    return out.select(
-        "item_code", "n_obs", "n_missing", "n_zero", "median_price",
-        F.coalesce("n_extreme", F.lit(0)).alias("n_extreme"),
+    price = F.col("price")
+    return (
+        obs.join(broadcast_if_small(medians), "item_code", "left")
+        .groupBy("item_code")
+        .agg(
+            F.count(F.lit(1)).alias("n_obs"),
+            F.count(F.when(price.isNull(), 1)).alias("n_missing"),
+            F.count(F.when(price == 0, 1)).alias("n_zero"),
+            F.max("median_price").alias("median_price"),
+            F.count(F.when(price > F.col("median_price") * factor, 1)).alias("n_extreme"),
+        )
     )
 
 
