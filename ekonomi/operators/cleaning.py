@@ -58,7 +58,7 @@ def dedup_first_by_file(df: DataFrame, keys: list[str], file_col: str, pos_col:
     files = df.select(file_col).distinct()
     # One row per file, so this ranking window is small by construction.
     ranks = files.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1).cast("long").alias("_file_rank"))
-    ranks = broadcast_if_small(ranks.persist())
+    ranks = broadcast_if_small(ranks)
     pos = F.col(pos_col).cast("long")
     # A position outside the packed range fails the job rather than mis-ordering rows.
     pos = F.when(pos.between(0, (1 << POSITION_BITS) - 1), pos).otherwise(
