@@ -61,11 +61,16 @@ def dedup_first_by_file(df: DataFrame, keys: list[str], file_col: str, pos_col:
     ranks = broadcast_if_small(ranks)
     pos = F.col(pos_col).cast("long")
     # A position outside the packed range fails the job rather than mis-ordering rows.
-    pos = F.when(pos.between(0, (1 << POSITION_BITS) - 1), pos).otherwise(
-        F.raise_error(F.concat(F.lit(f"{pos_col} outside [0, 2^{POSITION_BITS}): "), pos.cast("string")))
+    pos = F.when(pos.isNotNull() & pos.between(0, (1 << POSITION_BITS) - 1), pos).otherwise(
+        F.raise_error(F.concat(
+            F.lit(f"{pos_col} outside [0, 2^{POSITION_BITS}): "), F.coalesce(pos.cast("string"), F.lit("null"))
+        ))
     )
     order = F.shiftleft(F.col("_file_rank"), POSITION_BITS) + pos
-    tagged = df.join(ranks, file_col).withColumn("_order", order)
+    # Null-safe, so rows without a file name sort first, as in ``dedup_first``.
+    by_name = ranks.withColumnRenamed(file_col, "_rank_file")
+    tagged = df.join(by_name, df[file_col].eqNullSafe(by_name["_rank_file"])).drop("_rank_file")
+    tagged = tagged.withColumn("_order", order)
     first = tagged.groupBy(*keys).agg(
         F.min("_order").alias("_order"), *[F.min_by(c, "_order").alias(c) for c in payload]
     )

@@ -296,3 +296,15 @@ def test_dedup_by_file_rejects_positions_it_cannot_pack(spark):
         dedup_first_by_file(df, ["k"], "src_file", "src_pos", ["price"]).collect()
     ok = dedup_first_by_file(df.where("src_pos < 100"), ["k"], "src_file", "src_pos", ["price"]).collect()
     assert [tuple(r) for r in ok] == [(1, 1.0, "f1", 3)]
+
+
+def test_dedup_by_file_sorts_missing_file_names_first(spark):
+    rows = [(None, 5, 1, 1.0), ("f1", 0, 1, 2.0), ("f2", 1, 2, 3.0), (None, 2, 3, None)]
+    df = spark.createDataFrame(rows, "src_file string, src_pos long, k long, price double")
+    packed = dedup_first_by_file(df, ["k"], "src_file", "src_pos", ["price"]).collect()
+    generic = dedup_first(df, ["k"], ["src_file", "src_pos"], ["price"]).collect()
+    assert sorted(map(tuple, packed), key=repr) == sorted(map(tuple, generic), key=repr)
+    assert {r.k: r.src_file for r in packed} == {1: None, 2: "f2", 3: None}
+    with pytest.raises(Exception, match="outside"):
+        bad = spark.createDataFrame([("f1", None, 1, 1.0)], "src_file string, src_pos long, k long, price double")
+        dedup_first_by_file(bad, ["k"], "src_file", "src_pos", ["price"]).collect()
