@@ -10,6 +10,7 @@ from .joins import broadcast_if_small
 # Positions within one file are packed below this many bits of a long
 # (about 10**12 rows per file); the file's rank takes the bits above.
 POSITION_BITS = 40
+FILE_RANK_BITS = 63 - POSITION_BITS
 
 
 def drop_zero_yield(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -51,7 +52,8 @@ def dedup_first_by_file(df: DataFrame, keys: list[str], file_col: str, pos_col:
     with one row per file) and packed with the position into one long, so the
     aggregation buffers are fixed-width and Spark runs a hash aggregate,
     combined map-side, instead of sorting every row on both sides of the
-    shuffle. Positions must be set, non-negative and below 2**40; payload
+    shuffle. Positions must be set, non-negative and below 2**40, and there
+    may be at most 2**23 distinct files; anything else fails the job. Payload
     columns should be fixed-width (numbers, dates) for the hash path.
     """
     pos_type = df.schema[pos_col].dataType
@@ -66,7 +68,11 @@ def dedup_first_by_file(df: DataFrame, keys: list[str], file_col: str, pos_col:
             F.lit(f"{pos_col} outside [0, 2^{POSITION_BITS}): "), F.coalesce(pos.cast("string"), F.lit("null"))
         ))
     )
-    order = F.shiftleft(F.col("_file_rank"), POSITION_BITS) + pos
+    rank = F.col("_file_rank")
+    rank = F.when(rank < (1 << FILE_RANK_BITS), rank).otherwise(
+        F.raise_error(F.lit(f"more than 2^{FILE_RANK_BITS} distinct values of {file_col}"))
+    )
+    order = F.shiftleft(rank, POSITION_BITS) + pos
     # Null-safe, so rows without a file name sort first, as in ``dedup_first``.
     by_name = ranks.withColumnRenamed(file_col, "_rank_file")
     tagged = df.join(by_name, df[file_col].eqNullSafe(by_name["_rank_file"])).drop("_rank_file")
