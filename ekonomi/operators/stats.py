@@ -77,15 +77,23 @@ def _melt(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
     return df.select(*by, F.inline(stacked)).where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _ranked(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def _ranked(
+    df: DataFrame, keys: list[str], value: str, group_aggs: list[Column] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Non-null values sorted globally by (keys, value) and numbered, with each group's
-    first position and size; the sorted table is checkpointed once by ``number_rows``."""
+    first position and size; the sorted table is checkpointed once by ``number_rows``.
+
+    Returns the numbered rows (with ``_k``, the 0-based rank in the group, and
+    ``_n``) and the per-group table, which also holds ``group_aggs`` over ``_v``.
+    """
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     order = [F.col(c).asc_nulls_first() for c in keys] + [F.col("_v").asc()]
     ranked = number_rows(vals, order, "_pos")
-    bounds = ranked.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    ranked = null_safe_join(ranked, bounds, keys)
-    return ranked.withColumn("_k", (F.col("_pos") - F.col("_start")).cast("long"))
+    groups = ranked.groupBy(*keys).agg(
+        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"), *(group_aggs or [])
+    )
+    ranked = null_safe_join(ranked, groups.select(*keys, "_start", "_n"), keys)
+    return ranked.withColumn("_k", (F.col("_pos") - F.col("_start")).cast("long")), groups
 
 
 def _quantile_aggs(qs: list[float]) -> tuple[Column, list[Column]]:
@@ -111,7 +119,7 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float]) -
     keys = by or ["_all"]
     if not by:
         df = df.withColumn("_all", F.lit(0))
-    ranked = _ranked(df, keys, value)
+    ranked, _ = _ranked(df, keys, value)
     needed, aggs = _quantile_aggs(qs)
     return ranked.where(needed).groupBy(*keys).agg(*aggs).drop("_all")
 
@@ -125,14 +133,13 @@ def describe_columns(df: DataFrame, cols: list[str], by: list[str] | None = None
     """
     by = by or []
     keys = by + ["measure"]
-    ranked = _ranked(_melt(df, cols, by), keys, "value")
-    moments = ranked.groupBy(*keys).agg(
-        F.count("_v").alias("n"),
+    ranked, groups = _ranked(_melt(df, cols, by), keys, "value", [
         F.avg("_v").alias("mean"),
         F.stddev_samp("_v").alias("std"),
         F.min("_v").alias("min_value"),
         F.max("_v").alias("max_value"),
-    )
+    ])
+    moments = groups.select(*keys, F.col("_n").alias("n"), "mean", "std", "min_value", "max_value")
     needed, aggs = _quantile_aggs([0.25, 0.5, 0.75])
     quarts = ranked.where(needed).groupBy(*keys).agg(*aggs).withColumnsRenamed(
         {"q0.25": "q25", "q0.5": "q50", "q0.75": "q75"}
