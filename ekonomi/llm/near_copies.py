@@ -33,34 +33,37 @@ from .words import mix, powers, shingle_set
 BANDS, BAND_ROWS = 32, 8
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 1024
+# Samples and bits of the sketches that tell apart the members of large groups of near-copies.
+FINE_SAMPLES, FINE_BITS = 2048, 8192
 # Leaders of one bucket that are compared in one block.
 BLOCK = 1000
 
-_SALTS, _FACTORS = np.random.default_rng(85).integers(0, 2**64, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
+_SALTS, _FACTORS = np.random.default_rng(85).integers(0, 2**64, (2, FINE_SAMPLES), dtype=np.uint64) | np.uint64(1)
 _SIGNATURES = "id long, n long, content binary, bands array<long>, sketch array<long>"
 
 
-def minhashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of the hash functions over a non-empty set."""
-    least = np.full(SAMPLES, 2**64 - 1, dtype=np.uint64)
-    for i in range(0, len(shingles), 1024):
-        part = (shingles[i : i + 1024, None] ^ _SALTS) * _FACTORS
+def minhashes(shingles: np.ndarray, n: int = SAMPLES) -> np.ndarray:
+    """The smallest value of each of ``n`` hash functions over a non-empty set."""
+    least = np.full(n, 2**64 - 1, dtype=np.uint64)
+    step = 1024 * SAMPLES // n
+    for i in range(0, len(shingles), step):
+        part = (shingles[i : i + step, None] ^ _SALTS[:n]) * _FACTORS[:n]
         np.minimum(least, part.min(axis=0), out=least)
     return least
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
+def odd_sketch(samples: np.ndarray, n_bits: int = SKETCH_BITS) -> np.ndarray:
     """Bitmap in which each (function, sample) flips the bit that it hashes to, as 64-bit integers."""
-    bits = mix(samples + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1
+    bits = mix(samples + np.arange(len(samples), dtype=np.uint64)) % np.uint64(n_bits)
+    odd = np.bincount(bits.astype(np.int64), minlength=n_bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def most_differing_bits(percent: int) -> int:
+def most_differing_bits(percent: int, samples: int = SAMPLES, bits: int = SKETCH_BITS) -> int:
     """Differing bits that sketches of sets at least ``percent`` similar stay below, but for 1 pair in 10,000."""
     apart = 1 - percent / 100
-    differing = SAMPLES * apart + 4 * math.sqrt(SAMPLES * apart * (1 - apart))
-    expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differing))
+    differing = samples * apart + 4 * math.sqrt(samples * apart * (1 - apart))
+    expected = bits / 2 * (1 - (1 - 2 / bits) ** (2 * differing))
     return math.ceil(expected + 8)
 
 
@@ -84,11 +87,13 @@ def _signatures(n_words: int):
     return sign
 
 
-def _sets(n_words: int):
+def _per_text(n_words: int, of_set):
+    """Arrow function from texts to an array of integers made of each one's shingle set."""
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(key, shingle_set(text, n_words).view(np.int64)) for key, text in rows(batch)]
-            yield _batch(out, pa.int64(), pa.list_(pa.int64()), names=["id", "shingles"])
+            out = [(key, of_set(shingle_set(text, n_words)).view(np.int64)) for key, text in rows(batch)]
+            yield _batch(out, pa.int64(), pa.list_(pa.int64()), names=["id", "values"])
 
     return build
 
@@ -105,6 +110,10 @@ def _differing(a: str, b: str) -> Column:
     return total
 
 
+def _fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    return odd_sketch(minhashes(shingles, FINE_SAMPLES), FINE_BITS)
+
+
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -131,14 +140,15 @@ def near_copies(
     shared = stored(keyed.join(buckets.where("hub < last").drop("last"), "band"), "near-copies")
     limit = most_differing_bits(percent)
 
+    def derived(ids: DataFrame, of_set) -> DataFrame:
+        """An array of integers for the text of each of the ``ids``."""
+        chosen = source.join(broadcast_if_small(ids), "id", "semi")
+        return stored(chosen.mapInArrow(_per_text(n_words, of_set), "id long, values array<long>"), "near-copies")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
         pairs = stored(pairs, "near-copies")
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = stored(
-            source.join(broadcast_if_small(ids), "id", "semi").mapInArrow(_sets(n_words), "id long, shingles array<long>"),
-            "near-copies",
-        )
+        sets = derived(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), lambda shingles: shingles)
         both = pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
         common = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"),
                              (F.size("left") + F.size("right")).alias("sizes"))
@@ -151,16 +161,24 @@ def near_copies(
     # Buckets that are still in several pieces: leaders of different pieces, but for those compared above.
     pieces = shared.join(connected(links), "id", "left").withColumn("piece", F.coalesce("component", "id"))
     split = pieces.groupBy("band").agg(F.min("piece").alias("low"), F.max("piece").alias("high")).where("low < high and high is not null")
-    rest = pieces.where("id <> hub").join(split.select("band"), "band", "semi").join(sketches, "id")
-    rest = stored(rest.select("band", "id", "piece", "sketch", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "near-copies")
-    left = rest.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    right = rest.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-    left = left.select("band", "block", F.col("id").alias("a"), F.col("piece").alias("piece_a"), F.col("sketch").alias("left"))
-    right = right.select("band", "block", F.col("id").alias("b"), F.col("piece").alias("piece_b"), F.col("sketch").alias("right"))
+    rest = stored(pieces.where("id <> hub").join(split.select("band"), "band", "semi"), "near-copies")
+    fine = derived(rest.select("id").distinct(), _fine_sketch).withColumnRenamed("values", "fine")
+    rest = rest.join(fine, "id").join(first.select("id", "bands", "sketch", F.col("n").alias("size")), "id")
+    # One side takes a block of each bucket, the other side goes to all of them.
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    member = F.struct("id", "piece", "size", "bands", "sketch", "fine")
+    left = rest.select("band", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), member.alias("a"))
+    right = rest.select("band", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), member.alias("b"))
+    differing = F.zip_with("a.fine", "b.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    same_band = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
     crossing = left.join(right, ["band", "block"]).where(
-        (F.col("a") < F.col("b")) & (F.col("piece_a") != F.col("piece_b")) & (_differing("left", "right") <= limit)
-    )
-    links = links.union(confirmed(crossing.select("a", "b").distinct()))
+        (F.col("a.id") < F.col("b.id")) & (F.col("a.piece") != F.col("b.piece"))
+        & (F.lit(100) * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+        & (_differing("a.sketch", "b.sketch") <= limit)
+        & (F.get("a.bands", F.array_position(same_band, True).cast("int") - 1) == F.col("band"))
+        & (F.aggregate(differing, F.lit(0), lambda x, y: x + y) <= most_differing_bits(percent, FINE_SAMPLES, FINE_BITS))
+    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    links = links.union(confirmed(crossing))
 
     found = signed.select("id", "n", "content").join(leaders, "content", "left")
     component = connected(links)
