@@ -1,7 +1,7 @@
 """Removal of lines whose template recurs across documents, with a fixed-depth template tree.
 
-A line goes down the tree by its number of tokens and its leading tokens;
-tokens with a digit count as a variable field. In each leaf, a token that at
+A line goes down the tree by its number of tokens (parted by spaces) and its
+leading tokens; numbers count as variable fields. In each leaf, a token that at
 least half of the lines have at the same position is constant, and the other
 positions are variable too. Lines that agree with all constants share the
 leaf's template if the constants make up most of it; any other line is a
@@ -10,7 +10,8 @@ count as one line, while sentences that merely begin alike do not.
 
 Copies of one document don't make its lines boilerplate: a template counts
 once per family of documents. The family of a line is told by the smallest
-hash among the document's other lines, which copies and most near-copies share.
+hash of the document's lines (the largest, for the line with the smallest),
+which copies and most near-copies share.
 """
 
 from __future__ import annotations
@@ -21,18 +22,19 @@ from pyspark.sql import functions as F
 from ..operators.joins import broadcast_if_small
 from .stored import stored
 
-VARIABLE = "<*>"
-LEADING = 3
+LEADING = 2
 
 
-def _lines(text: Column) -> Column:
-    """The text's lines with their variable-looking tokens masked and outer white space removed."""
-    masked = F.regexp_replace(text, r"(?<!\S)(?=\S*[0-9])\S+", VARIABLE)
-    return F.transform(F.split(masked, "\n"), lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
+def _masked_lines(text: Column) -> Column:
+    """The text's lines, with every number as 0, and tabs and carriage returns as spaces."""
+    text = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.split(F.regexp_replace(text, "[0-9]+", "0"), "\n")
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(line, r"\s+")
+def _leaf(line: Column) -> Column:
+    """Leaf of the tree for a masked line: its number of tokens and the leading ones."""
+    length = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.xxhash64(length, F.substring_index(line, " ", LEADING))
 
 
 def drop_recurring_lines(
@@ -49,25 +51,21 @@ def drop_recurring_lines(
     returned unchanged.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), _lines(F.col(text_col)).alias("lines"))
-    keyed = source.withColumn("keys", F.transform("lines", lambda x: F.when(x != "", F.xxhash64(x))))
-    keyed = keyed.withColumn("least", F.slice(F.array_sort(F.array_distinct(F.array_compact("keys"))), 1, 2))
-    tokens = _tokens(F.col("line"))
-    lines = keyed.select("id", "keys", "least", F.posexplode("lines").alias("at", "line")).where("line <> ''").select(
-        "id", "at", F.xxhash64("line").alias("line_key"), "line",
-        F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING)).alias("leaf"),
-        F.col("least")[0].alias("low"), F.get("least", F.lit(1)).alias("next"),
-    )
-    family = F.when(F.col("line_key") != F.col("low"), F.col("low")).otherwise(F.coalesce("next", "low"))
-    lines = lines.withColumn("family", family)
-    known = stored(lines.select("id", "at", "line_key", "leaf", "family"), "line-templates")
+    source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), _masked_lines(F.col(text_col)).alias("lines"))
+    # The outer forms keep Spark from testing the lines beforehand, which would compute them twice more.
+    bare = F.trim("line").alias("line")
+    masked = source.select("id", F.posexplode_outer("lines").alias("at", "line")).select("id", "at", bare)
+    keyed = masked.where("line <> ''").select("id", "at", F.xxhash64("line").alias("line_key"), _leaf(F.col("line")).alias("leaf"))
+    known = stored(keyed, "line-templates")
 
     # Leaves that hold different lines of enough documents may have a template with variable fields.
     leaves = known.groupBy("leaf").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_key").alias("low"), F.max("line_key").alias("high")
     ).where((F.col("n") >= min_documents) & (F.col("low") < F.col("high")))
     leaves = broadcast_if_small(stored(leaves.select("leaf", "n"), "line-templates"))
-    crowded = lines.join(leaves, "leaf").select("leaf", "n", "line_key", _tokens(F.col("line")).alias("tokens"))
+    lines = source.select(F.explode_outer("lines").alias("line")).select(bare)
+    crowded = lines.withColumn("leaf", _leaf(F.col("line"))).join(leaves, "leaf").select("leaf", "n", F.xxhash64("line").alias("line_key"), "line")
+    crowded = stored(crowded, "line-templates").withColumn("tokens", F.split("line", " "))
     places = crowded.select("leaf", "n", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))
     constants = places.groupBy("leaf", "n", "length", "place", F.xxhash64("token").alias("token")).agg(F.count(F.lit(1)).alias("times"))
     constants = constants.where(F.col("times") * 2 > F.col("n"))
@@ -78,7 +76,9 @@ def drop_recurring_lines(
 
     general = broadcast_if_small(stored(general, "line-templates"))
     named = known.join(general, "line_key", "left").withColumn("template", F.coalesce("template", "line_key"))
-    recurring = named.groupBy("template", "family").agg(F.lit(1).alias("one")).groupBy("template").count()
+    ends = known.groupBy("id").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
+    family = F.when(F.col("line_key") != F.col("low"), F.col("low")).otherwise(F.col("high"))
+    recurring = named.join(ends, "id").groupBy("template", family.alias("family")).agg(F.lit(1).alias("one")).groupBy("template").count()
     recurring = recurring.where(F.col("count") >= min_documents).select("template")
     dropped = named.join(broadcast_if_small(stored(recurring, "line-templates")), "template", "semi")
     dropped = dropped.groupBy("id").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("id", "_id")
