@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import broadcast_if_small
 
-# Positions within one file are packed below this many bits of a long
-# (about 10**12 rows per file); the file's rank takes the bits above.
-POSITION_BITS = 40
-FILE_RANK_BITS = 63 - POSITION_BITS
-
 
 def drop_zero_yield(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Drop rows where any of ``cols`` (closing yield by default) is exactly zero.
@@ -49,41 +46,27 @@ def dedup_first_by_file(df: DataFrame, keys: list[str], file_col: str, pos_col:
 
     The result equals ``dedup_first(df, keys, [file_col, pos_col], payload)``.
     Each file name is replaced by its rank among the distinct files (a table
-    with one row per file) and packed with the position into one long, so the
-    aggregation buffers are fixed-width and Spark runs a hash aggregate,
+    with one row per file) and joined with the position into one decimal, so
+    the aggregation buffers are fixed-width and Spark runs a hash aggregate,
     combined map-side, instead of sorting every row on both sides of the
-    shuffle. Positions must be set, non-negative and below 2**40, and there
-    may be at most 2**23 distinct files; anything else fails the job. Payload
-    columns should be fixed-width (numbers, dates) for the hash path.
+    shuffle. Any 64-bit position is ordered, negative ones included; a missing
+    one sorts first. Payload columns should be fixed-width (numbers, dates)
+    for the hash path.
     """
-    pos_type = df.schema[pos_col].dataType
     files = df.select(file_col).distinct()
     # One row per file, so this ranking window is small by construction.
     ranks = files.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1).cast("long").alias("_file_rank"))
     ranks = broadcast_if_small(ranks)
-    pos = F.col(pos_col).cast("long")
-    # A position outside the packed range fails the job rather than mis-ordering rows.
-    pos = F.when(pos.isNotNull() & pos.between(0, (1 << POSITION_BITS) - 1), pos).otherwise(
-        F.raise_error(F.concat(
-            F.lit(f"{pos_col} outside [0, 2^{POSITION_BITS}): "), F.coalesce(pos.cast("string"), F.lit("null"))
-        ))
-    )
-    rank = F.col("_file_rank")
-    rank = F.when(rank < (1 << FILE_RANK_BITS), rank).otherwise(
-        F.raise_error(F.lit(f"more than 2^{FILE_RANK_BITS} distinct values of {file_col}"))
-    )
-    order = F.shiftleft(rank, POSITION_BITS) + pos
+    # One more than 2**64 places per file: a missing position takes the one before all others.
+    pos = F.coalesce(F.col(pos_col).cast("decimal(20,0)"), F.lit(Decimal(-(2**63) - 1)).cast("decimal(20,0)"))
+    places = F.lit(Decimal(2**64 + 1)).cast("decimal(20,0)")
+    order = (F.col("_file_rank").cast("decimal(17,0)") * places + pos).cast("decimal(38,0)")
     # Null-safe, so rows without a file name sort first, as in ``dedup_first``.
     by_name = ranks.withColumnRenamed(file_col, "_rank_file")
     tagged = df.join(by_name, df[file_col].eqNullSafe(by_name["_rank_file"])).drop("_rank_file")
     tagged = tagged.withColumn("_order", order)
     first = tagged.groupBy(*keys).agg(
-        F.min("_order").alias("_order"), *[F.min_by(c, "_order").alias(c) for c in payload]
-    )
-    first = first.select(
-        "*",
-        F.shiftright("_order", POSITION_BITS).alias("_file_rank"),
-        F.col("_order").bitwiseAND((1 << POSITION_BITS) - 1).cast(pos_type).alias(pos_col),
+        *[F.min_by(c, "_order").alias(c) for c in [*payload, "_file_rank", pos_col]]
     )
     return first.join(ranks, "_file_rank").select(*keys, *payload, file_col, pos_col)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -282,9 +282,10 @@ def refresh_bond_history(
 ) -> RefreshReport:
     """Merge fetched responses into the stored bond history and save it to ``out_path``.
 
-    The mark is the latest stored trading date over all instruments (the
-    feed's default when nothing is stored); responses for the days from the
-    mark to today are used, the overlap day included. Days failing the
+    An instrument's mark is its latest stored trading date (the feed's default
+    when nothing is stored). Responses for the days from the earliest mark to
+    today are used, and each instrument takes the records of the days from its
+    own mark on, the overlap day included. Days failing the
     securities gate add nothing. Records are stripped, unioned with the
     history and kept distinct; the first provenance source is stamped with
     today. Rerunning over the saved history with the same responses leaves the
@@ -302,14 +303,13 @@ def refresh_bond_history(
     name_of = F.create_map(*[x for code, name in INSTRUMENTS for x in (F.lit(code), F.lit(name))])
     history = history.withColumn("instrument", code_of[F.col("dataset")])
     marks = high_water_mark(history, INSTRUMENT_CODES, BOND_FEED_DEFAULT_MARK)
-    days = pending_days(marks.agg(F.max("mark_date").alias("mark")), today)
+    days = pending_days(marks.agg(F.min("mark_date").alias("mark")), today)
     # One row per calendar day, so the day list is small and bounded by the calendar.
     wanted = responses.join(F.broadcast(days.select(F.col("day").alias("request_date"))), "request_date", "left_semi")
-    obs = Observation("bond_refresh")
-    decoded = decoded_responses(wanted).observe(
-        obs, F.count(F.lit(1)).alias("used"), F.count(F.when(~F.col("parsed"), 1)).alias("unparsed")
-    )
-    fresh = gated_records(decoded, ["fetch_id"])
+    decoded = decoded_responses(wanted)
+    used, unparsed = decoded.agg(F.count(F.lit(1)), F.count(F.when(~F.col("parsed"), 1))).first()
+    fresh = gated_records(decoded, ["fetch_id", "request_date"]).join(F.broadcast(marks), "instrument")
+    fresh = fresh.where(F.col("request_date") >= F.col("mark_date"))
     cols = ["instrument", *QUOTE_FIELDS]
     merged = append_distinct(history.select(*cols), fresh.select(*cols), cols).withColumn(
         "dataset", name_of[F.col("instrument")]
@@ -322,9 +322,8 @@ def refresh_bond_history(
             .select("dataset", F.coalesce("_old", "meta").alias("meta"))
         )
     meta = base_meta.select("dataset", stamp_provenance(F.col("meta"), today, FEED_START).alias("meta"))
-    write_envelopes(merged, QUOTE_FIELDS, meta, out_path)
-    got = obs.get
-    return RefreshReport(out_path, int(got.get("used", 0)), int(got.get("unparsed", 0)))
+    write_envelopes(merged, QUOTE_FIELDS, meta, out_path, F.substring("trading_date", 1, 4))
+    return RefreshReport(out_path, used, unparsed)
 
 
 def table_exists_json(spark: SparkSession, path: str) -> bool:

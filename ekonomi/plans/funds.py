@@ -48,11 +48,13 @@ def read_fund_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelope_returns(fund_envelopes(spark, tables_dir))
 
 
-def load_fund_returns(rows: DataFrame, path: str) -> tuple[LoadReport, DataFrame]:
-    """Append fund rows to the declared table; report rows loaded in total and per fund."""
-    per_fund = rows.groupBy("fund").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    report = write_table(rows, FUND_RETURNS, path, "append", "year")
-    return report, per_fund
+def load_fund_returns(rows: DataFrame, path: str) -> LoadReport:
+    """Append fund rows to the declared table; ``extra["per_fund"]`` counts the rows of each fund."""
+    funds = [r["fund"] for r in rows.select("fund").distinct().collect()]
+    counts = [F.count(F.when(F.col("fund").eqNullSafe(F.lit(name)), 1)).alias(f"fund {i}") for i, name in enumerate(funds)]
+    report = write_table(rows, FUND_RETURNS, path, "append", "year", extra_metrics=counts)
+    report.extra = {"per_fund": {name: report.extra.get(f"fund {i}", 0) for i, name in enumerate(funds)}}
+    return report
 
 
 def bulk_load_funds(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, iso_text, month_start, utc_date, utc_midnight
@@ -147,15 +147,15 @@ def append_new_rows(candidates: DataFrame, plan: IngestPlan, target_path: str) -
     ends with the mark of one uninterrupted run.
     """
     spark = candidates.sparkSession
-    first = first_in_file_order(candidates).withColumn("day", F.col("date")).withColumn("date", utc_midnight("date"))
+    # A key's first row comes from the earliest of its files, so dropping repeats can't change this date.
     before_gap = F.lit(True) if plan.gap is None else file_month(F.col("src_file")) < F.lit(plan.gap)
-    marks = Observation("ingest_mark")
-    first = first.observe(marks, F.max(F.when(before_gap, F.col("day"))).alias("mark_candidate"))
+    mark_candidate = candidates.where(before_gap).agg(F.max("date")).first()[0]
+    first = first_in_file_order(candidates).withColumn("day", F.col("date")).withColumn("date", utc_midnight("date"))
     if table_exists(spark, target_path):
         stored = spark.read.parquet(target_path).where(F.col("month") >= F.lit(plan.mark.replace(day=1)))
         first = first.join(stored.select(*KEYS), KEYS, "left_anti")
     report = write_table(first, PRICE_RECORDS, target_path, "append", "day")
-    report.extra["mark_candidate"] = marks.get.get("mark_candidate")
+    report.extra["mark_candidate"] = mark_candidate
     return report
 
 
@@ -194,7 +194,8 @@ def run_price_ingest(
     if plan.available:
         report = append_new_rows(candidate_rows(landing, plan), plan, target_path)
     mark = next_mark(plan, report)
-    append_mark(spark, marks_path, table, mark)
+    if mark != plan.mark:
+        append_mark(spark, marks_path, table, mark)
     return IngestResult(plan, mark, report)
 
 
@@ -321,11 +322,14 @@ def as_records(rows: DataFrame) -> DataFrame:
                        F.col("date").alias("day"))
 
 
-def load_annual_files(spark: SparkSession, landing: DataFrame, target: str) -> tuple[LoadReport, DataFrame]:
-    """Backfill every row of the annual files into price_records; rows loaded per file too."""
+def load_annual_files(spark: SparkSession, landing: DataFrame, target: str) -> LoadReport:
+    """Backfill every row of the annual files into price_records; ``extra["per_file"]`` counts the rows of each file."""
     rows = annual_rows(landing)
-    per_file = rows.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    return write_table(as_records(rows), PRICE_RECORDS, target, "append", "day"), per_file
+    names = [r["src_file"] for r in rows.select("src_file").distinct().collect()]
+    counts = [F.count(F.when(F.col("src_file") == name, 1)).alias(name) for name in names]
+    report = write_table(as_records(rows), PRICE_RECORDS, target, "append", "day", extra_metrics=counts)
+    report.extra = {"per_file": report.extra}
+    return report
 
 
 def bulk_load_prices(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -520,7 +524,7 @@ def bulk_load_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "bulk_load")
     landing = tables.price_landing(spark, tables_dir)
     reports: list[LoadReport] = []
-    fund_report, _ = funds.load_fund_returns(
+    fund_report = funds.load_fund_returns(
         funds.fund_rows(funds.read_fund_envelopes(spark, tables_dir)), f"{out_dir}/fund_returns"
     )
     reports.append(fund_report)
@@ -531,7 +535,7 @@ def bulk_load_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     reports.append(write_table(
         clean_premises(tables.price_premises(spark, tables_dir)), PRICE_PREMISES, f"{out_dir}/price_premises", "append"
     ))
-    price_report, _ = load_annual_files(spark, landing, f"{out_dir}/price_records")
+    price_report = load_annual_files(spark, landing, f"{out_dir}/price_records")
     reports.append(price_report)
     rows = [(r.table, r.rows_loaded, _as_day(r.first), _as_day(r.last)) for r in reports]
     return spark.createDataFrame(rows, "table string, rows_loaded bigint, first_date date, last_date date")

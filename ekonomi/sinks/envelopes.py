@@ -1,17 +1,16 @@
 """Datasets stored as JSON envelopes: records under ``data``, provenance under ``meta``.
 
 A dataset is a folder ``<root>/dataset=<name>/`` of JSON-lines files whose
-every line is one envelope ``{"data": [record, ...], "meta": {...}}``. Large
-datasets are split into several envelopes of about a set size by hashing each
-record, so no single document (and no single task) has to hold a whole
-dataset; every envelope of a dataset carries the same provenance. Reading
+every line is one envelope ``{"data": [record, ...], "meta": {...}}``. A dataset
+has one envelope for each part that the caller names, such as a trading year,
+so no single document (and no single task) has to hold a whole dataset; every
+envelope of a dataset carries the same provenance, and a dataset without
+records is one empty envelope. Reading
 the folder back and unnesting ``data`` gives the dataset's records.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -26,8 +25,6 @@ SOURCE = StructType(
 )
 META = StructType([StructField("data_sources", ArrayType(SOURCE))])
 
-DEFAULT_RECORDS_PER_ENVELOPE = 100_000
-
 
 def envelope_schema(record: StructType) -> StructType:
     """Schema of an envelope whose ``data`` holds ``record`` structs."""
@@ -46,33 +43,17 @@ def default_meta(name: str, url: str | None = None) -> Column:
 
 
 def write_envelopes(
-    records: DataFrame,
-    fields: list[str],
-    meta: DataFrame,
-    path: str,
-    by: str = "dataset",
-    records_per_envelope: int = DEFAULT_RECORDS_PER_ENVELOPE,
+    records: DataFrame, fields: list[str], meta: DataFrame, path: str, part: Column, by: str = "dataset"
 ) -> None:
-    """Write each ``by`` group of ``records`` as envelopes under ``path``.
+    """Write the records of each ``by`` value and ``part`` as one envelope under ``path``.
 
-    ``meta`` holds one provenance struct per dataset (columns ``by``, ``meta``).
-    ``path`` must be new: a refresh reads the history it replaces, so it
-    writes the replacement elsewhere.
+    ``meta`` holds one provenance struct per dataset (columns ``by``, ``meta``)
+    and decides which datasets are written. ``path`` must be new: a refresh
+    reads the history it replaces, so it writes the replacement elsewhere.
     """
-    # Kept for the sizing count and the write, which would otherwise both recompute it.
-    records = records.persist()
-    largest = records.groupBy(by).count().agg(F.max("count")).first()[0] or 0
-    pieces = max(1, math.ceil(largest / records_per_envelope))
-    chunk = F.pmod(F.xxhash64(*[F.coalesce(F.col(f), F.lit("\u0000")) for f in fields]), F.lit(pieces))
-    docs = (
-        records.withColumn("_chunk", chunk)
-        .groupBy(by, "_chunk")
-        .agg(F.collect_list(F.struct(*fields)).alias("data"))
-        .join(F.broadcast(meta.select(by, "meta")), by, "left")
-        .select(by, "data", "meta")
-    )
+    parts = records.groupBy(by, part.alias("_part")).agg(F.collect_list(F.struct(*fields)).alias("data"))
+    docs = meta.select(by, "meta").join(parts, by, "left").select(by, F.coalesce("data", F.array()).alias("data"), "meta")
     docs.write.mode("errorifexists").partitionBy(by).json(path)
-    records.unpersist()
 
 
 def read_envelopes(spark: SparkSession, path: str, record: StructType) -> DataFrame:

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.dates import utc_date
+
 DEFAULT_MAX_ROWS_PER_FILE = 1_000_000
 
 _TIME_UNITS = {"HOUR": "hour", "DAY": "day", "MONTH": "month", "YEAR": "year"}
@@ -42,8 +45,11 @@ class Partitioning:
             return "range_start"
         return None
 
-    def expr(self) -> Column | None:
+    def expr(self, column_type: str = "date") -> Column | None:
+        """The partition value of a row; timestamps count in UTC whatever the session's zone."""
         c = F.col(self.column)
+        if column_type == "timestamp" and self.kind in ("YEAR", "MONTH", "DAY"):
+            c = utc_date(c)
         if self.kind == "YEAR":
             return F.trunc(c, "year")
         if self.kind == "MONTH":
@@ -162,21 +168,34 @@ def write_table(
     part = spec.partitioning
     partition_cols: list[str] = []
     if part is not None and part.name is not None:
-        # Each task writes its own files into every partition it touches; no
-        # shuffle by partition value, so a large month never lands in one task.
-        out = out.withColumn(part.name, part.expr())
+        # Spark gathers each partition's rows into files of a useful size, and
+        # splits a large month over several tasks.
+        out = out.withColumn(part.name, part.expr(out.schema[part.column].dataType.typeName())).hint("rebalance", part.name)
         partition_cols = [part.name]
     writer = out.write.mode(mode).option("maxRecordsPerFile", spec.max_rows_per_file)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
-    got = obs.get
+    got = _observed(obs)
     rows = int(got.get("rows", 0) or 0)
     extra = {k: v for k, v in got.items() if k not in {"rows", "first", "last", "n_dates"}}
     n_dates = got.get("n_dates") if rows else None
     return LoadReport(spec.name, path, rows, got.get("first"), got.get("last"), n_dates, extra)
 
 
+def _observed(obs: Observation) -> dict:
+    """What a finished write observed; nothing if its input turned out to be empty while it ran.
+
+    Spark then drops the observation with the rest of the plan, and reading it fails.
+    """
+    try:
+        return obs.get
+    except Py4JJavaError as error:
+        if "assertion failed" not in str(error.java_exception):
+            raise
+        return {}
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
     try:

@@ -63,11 +63,12 @@ def parse_responses(df: DataFrame, body: str = "body", status: str = "status") -
     to drop rows, so failed fetches stay visible downstream.
 
     Decoding is the costly step and a fetch log is usually a few files, so
-    rows are first spread by ``fetch_id`` over the cluster's cores. The body
-    is decoded once, in its own projection; later filters test ``parsed``.
+    rows are first spread by ``fetch_id``. The body is decoded as the only
+    element of a list, which text after its end would break.
     """
-    spread = df.repartition(df.sparkSession.sparkContext.defaultParallelism, "fetch_id")
-    decoded = spread.withColumn("_decoded", F.from_json(F.col(body), FEED_SCHEMA))
+    spread = df.repartition("fetch_id")
+    alone = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), ArrayType(FEED_SCHEMA), {"allowSingleQuotes": "false"})
+    decoded = spread.withColumn("_decoded", F.when(F.size(alone) == 1, alone[0]))
     ok = F.coalesce((F.col(status) == 200) & F.col("_decoded.data").isNotNull(), F.lit(False))
     return decoded.withColumn("parsed", ok).withColumn(
         "feed", F.when(F.col("parsed"), F.col("_decoded"))

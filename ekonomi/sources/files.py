@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def file_name(col: str) -> Column:
+    """A file's name or path as it was given; Spark reports it as in a URL, where only a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col(col), F.lit("+"), F.lit("%2B")))
+
+
 def read_parquet_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Scan a lookup or time-series Parquet dataset, keeping only ``columns``."""
     df = spark.read.parquet(path)
@@ -21,7 +26,7 @@ def read_prefixed(spark: SparkSession, directory: str, prefix: str, columns: lis
     Adds ``src_file``, the name of the file each row came from.
     """
     df = spark.read.option("pathGlobFilter", f"{prefix}*").parquet(directory)
-    df = df.withColumn("src_file", F.col("_metadata.file_name"))
+    df = df.withColumn("src_file", file_name("_metadata.file_name"))
     return df.select(*(columns + ["src_file"])) if columns else df
 
 
@@ -48,7 +53,7 @@ def read_monthly(
     if not present:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*sorted(present)).withColumn("src_file", F.col("_metadata.file_name"))
+    return reader.parquet(*sorted(present)).withColumn("src_file", file_name("_metadata.file_name"))
 
 
 def load_csv(spark: SparkSession, paths: list[str] | str, schema: StructType | str) -> DataFrame:
@@ -66,7 +71,7 @@ def load_csv(spark: SparkSession, paths: list[str] | str, schema: StructType | s
         .schema(schema)
         .csv(paths)
     )
-    return df.withColumn("_file", F.col("_metadata.file_path"))
+    return df.withColumn("_file", file_name("_metadata.file_path"))
 
 
 def read_envelope_files(spark: SparkSession, paths: list[str] | str, schema: StructType) -> DataFrame:
@@ -76,7 +81,7 @@ def read_envelope_files(spark: SparkSession, paths: list[str] | str, schema: Str
     0-based position in the file.
     """
     docs = spark.read.option("multiLine", True).schema(schema).json(paths)
-    docs = docs.withColumn("fund", F.col("_metadata.file_name"))
+    docs = docs.withColumn("fund", file_name("_metadata.file_name"))
     return docs.select("fund", F.posexplode("data").alias("pos", "r")).select(
         "fund", F.col("pos").cast("int").alias("pos"), "r.*"
     )

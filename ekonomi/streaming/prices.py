@@ -91,7 +91,9 @@ class PriceBatchWriter:
         if seen is not None:
             earlier = F.greatest(earlier, F.lit(seen))
         cuts = per_file.select("_file", "_latest", F.date_sub(earlier, self.lateness.days).alias("_cut")).persist()
-        summary = cuts.agg(F.max("_latest").alias("latest"), F.min("_cut").alias("floor")).first()
+        summary = cuts.agg(
+            F.max("_latest").alias("latest"), F.min("_cut").alias("floor"), F.count("_cut").alias("with_cut"), F.count("*").alias("files")
+        ).first()
         kept = rows.join(F.broadcast(cuts.select("_file", "_cut")), "_file")
         if self.start_mark is not None:
             kept = kept.where(F.col("date") > F.lit(self.start_mark))
@@ -100,7 +102,8 @@ class PriceBatchWriter:
         first = first.withColumn("date", utc_midnight("day"))
         if table_exists(spark, self.target):
             stored = spark.read.parquet(self.target)
-            floor = summary["floor"] or self.start_mark
+            # A file without a cut may hold rows of any month from the start mark on.
+            floor = summary["floor"] if summary["with_cut"] == summary["files"] else self.start_mark
             if floor is not None:
                 stored = stored.where(F.col("month") >= F.lit(floor.replace(day=1)))
             first = first.join(stored.select(*KEYS), KEYS, "left_anti")

@@ -290,12 +290,11 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_dedup_by_file_rejects_positions_it_cannot_pack(spark):
-    df = spark.createDataFrame([("f1", 1 << 40, 1, 2.0), ("f1", 3, 1, 1.0)], "src_file string, src_pos long, k long, price double")
-    with pytest.raises(Exception, match="outside"):
-        dedup_first_by_file(df, ["k"], "src_file", "src_pos", ["price"]).collect()
-    ok = dedup_first_by_file(df.where("src_pos < 100"), ["k"], "src_file", "src_pos", ["price"]).collect()
-    assert [tuple(r) for r in ok] == [(1, 1.0, "f1", 3)]
+def test_dedup_by_file_orders_very_large_positions(spark):
+    df = spark.createDataFrame([("f1", 1 << 40, 1, 2.0), ("f1", 3, 1, 1.0), ("f0", 1 << 62, 2, 4.0), ("f1", 0, 2, 3.0)],
+                               "src_file string, src_pos long, k long, price double")
+    got = dedup_first_by_file(df, ["k"], "src_file", "src_pos", ["price"]).collect()
+    assert sorted(map(tuple, got)) == [(1, 1.0, "f1", 3), (2, 4.0, "f0", 1 << 62)]
 
 
 def test_dedup_by_file_sorts_missing_file_names_first(spark):
@@ -305,6 +304,5 @@ def test_dedup_by_file_sorts_missing_file_names_first(spark):
     generic = dedup_first(df, ["k"], ["src_file", "src_pos"], ["price"]).collect()
     assert sorted(map(tuple, packed), key=repr) == sorted(map(tuple, generic), key=repr)
     assert {r.k: r.src_file for r in packed} == {1: None, 2: "f2", 3: None}
-    with pytest.raises(Exception, match="outside"):
-        bad = spark.createDataFrame([("f1", None, 1, 1.0)], "src_file string, src_pos long, k long, price double")
-        dedup_first_by_file(bad, ["k"], "src_file", "src_pos", ["price"]).collect()
+    unplaced = spark.createDataFrame([("f1", None, 1, 1.0), ("f1", -9, 1, 2.0)], "src_file string, src_pos long, k long, price double")
+    assert [tuple(r) for r in dedup_first_by_file(unplaced, ["k"], "src_file", "src_pos", ["price"]).collect()] == [(1, 1.0, "f1", None)]
