@@ -31,6 +31,7 @@ from ..operators.joins import broadcast_if_small
 from ..operators.stats import approx_quantiles, describe_columns, exact_quantiles, histogram_1d
 from ..session import work_dir
 from ..sinks.tables import (
+    read_declared,
     INGEST_MARKS,
     PRICE_ITEMS,
     PRICE_PREMISES,
@@ -343,7 +344,7 @@ def write_month_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill into a month-partitioned table, then describe each partition as read back."""
     target = f"{work_dir(spark, 'price_backfill')}/price_records"
     load_annual_files(spark, tables.price_landing(spark, tables_dir), target)
-    stored = spark.read.parquet(target)
+    stored = read_declared(spark, PRICE_RECORDS, target)
     return stored.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(utc_date("date")).alias("min_date"),

@@ -209,9 +209,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_declared(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     """Read a written table back with its declared columns (and partition column)."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], spec.struct)
-    return spark.read.parquet(path)
+    if table_exists(spark, path):
+        return spark.read.parquet(path)
+    empty = spark.createDataFrame([], spec.struct)
+    part = spec.partitioning
+    if part is None or part.name is None:
+        return empty
+    return empty.withColumn(part.name, part.expr(empty.schema[part.column].dataType.typeName()))
 
 
 def _own_schema(df: DataFrame) -> str:

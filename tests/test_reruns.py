@@ -107,3 +107,8 @@ def test_loads_report_rows_per_fund_and_file(spark, scratch):
     landing = spark.createDataFrame([(f"prices_annual_{y}.parquet", i, D(y, 1, 1), 1, i, 1.0) for y, n in ((2022, 3), (2023, 1)) for i in range(n)], LANDING)
     report = prices.load_annual_files(spark, landing, f"{scratch}/p")
     assert report.extra == {"per_file": {"prices_annual_2022.parquet": 3, "prices_annual_2023.parquet": 1}}
+
+
+def test_an_empty_partitioned_table_reads_back(spark, scratch):
+    spark.createDataFrame([("prices_2025-01.parquet", 0, D(2025, 1, 1), 1, 1, 1.0)], LANDING).write.parquet(f"{scratch}/price_landing.parquet")
+    assert prices.write_month_partitioned(spark, scratch).collect() == []
