@@ -14,9 +14,9 @@ from __future__ import annotations
 import json
 import math
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,11 @@ CARRIED = 200
 FAN_IN = 16
 # Words whose token ids a Python worker remembers at a time, about 200 MB.
 KNOWN_WORDS = 1_000_000
+# The same for words that begin a text.
+FIRST_WORDS = 50_000
 
-_WORD_START = re.compile(r" (?=\S)")
+# How byte-level tokenizers write a space at the start of a token.
+_SPACE = "Ġ"
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +68,7 @@ class Encoder:
 
     Byte-level BPE never joins a word with the space-led word after it, so
     each such word is encoded once and remembered. Texts are encoded whole if
-    the tokenizer works otherwise.
+    the tokenizer works otherwise, or if white space follows a space.
     """
 
     def __init__(self, definition: str):
@@ -79,28 +82,29 @@ class Encoder:
             splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space") and not parts.get("normalizer")
         )
+        vocabulary = self.tokenizer.get_vocab()
+        self.space_led = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.space_led[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self.known: dict[str, bytes] = {}
+        self.alone = lru_cache(FIRST_WORDS)(lambda word: self._ids(word).tobytes())
 
-    def _ids(self, text: str):
-        return self.tokenizer.encode(text, add_special_tokens=False)
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
-            return np.array(self._ids(text).ids, dtype="<u4").tobytes()
-        first, *words = _WORD_START.split(text)
-        new = list(set(words).difference(self.known))
+        first, *words = text.split(" ")
+        new = set(words).difference(self.known)
+        if not self.by_word or any(not w or w[0].isspace() for w in new):
+            return self._ids(text).tobytes()
         if new:
             if len(self.known) > KNOWN_WORDS:
-                self.known, new = {}, list(set(words))
-            encoded = self._ids(" " + " ".join(new))
-            ids = np.array(encoded.ids, dtype="<u4").tobytes()
-            ends = np.cumsum([len(w) + 1 for w in new])
-            cuts = 4 * np.searchsorted([start for start, _ in encoded.offsets], ends)
-            begin = 0
-            for word, cut in zip(new, cuts.tolist()):
-                self.known[word] = ids[begin:cut]
-                begin = cut
-        return np.array(self._ids(first).ids, dtype="<u4").tobytes() + b"".join(map(self.known.__getitem__, words))
+                self.known, new = {}, set(words)
+            ids = self._ids(" " + " ".join(new))
+            # Words hold no space, so each one begins at a token that does.
+            starts = (4 * np.flatnonzero(self.space_led[ids])).tolist()
+            ids = ids.tobytes()
+            self.known.update(zip(new, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)]))))
+        return self.alone(first) + b"".join(map(self.known.__getitem__, words))
 
 
 _ENCODERS: dict[str, Encoder] = {}
