@@ -46,19 +46,20 @@ def sahm_indicator(
 
 def sahm_rule(
     df: DataFrame, col: str, by: list[str], order: str = "date", short: int = 3, lookback: int = 12,
-    threshold: float = 0.5,
+    threshold: float = 0.5, keep: list[str] | None = None,
 ) -> DataFrame:
     """The rule as stated: the 3-month mean minus its low over the prior 12 months.
 
     ``prior_low`` is null unless all 12 earlier rows exist with a mean.
-    ``triggered`` is true when the value reaches the threshold.
+    ``triggered`` is true when the value reaches the threshold. Columns named
+    in ``keep`` are returned too.
     """
     ma = df.withColumn("ma3", trailing_mean(col, short, by, order))
     prior = _frame(by, order, -lookback, -1)
     low = F.when(F.count("ma3").over(prior) == lookback, F.min("ma3").over(prior))
     out = ma.withColumn("prior_low", low).withColumn("sahm_value", F.col("ma3") - F.col("prior_low"))
     return out.select(
-        *by, order, "ma3", "prior_low", "sahm_value", (F.col("sahm_value") >= threshold).alias("triggered")
+        *by, order, *(keep or []), "ma3", "prior_low", "sahm_value", (F.col("sahm_value") >= threshold).alias("triggered")
     )
 
 

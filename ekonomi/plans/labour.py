@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import norm_lower
 from ..operators.windows import first_crossing as crossing_of
 from ..operators.windows import rolling_means, sahm_indicator as indicator_of, sahm_rule as rule_of
 from ..session import work_dir
@@ -43,6 +44,22 @@ def sahm_rule(spark: SparkSession, tables_dir: str, threshold: float = RECESSION
     return rule_of(labour_force(spark, tables_dir), "u_rate", BY, "date", threshold=threshold)
 
 
+def sahm_rule_by_area(spark: SparkSession, tables_dir: str, threshold: float = RECESSION_THRESHOLD) -> DataFrame:
+    """The rule for each area's overall unemployment rate, per area and month.
+
+    Areas are told apart by name, whatever its case and surrounding white
+    space. Where an area has several series, their mean rate counts. The mean
+    is taken first, so the windows see one row per area and month.
+    """
+    overall = labour_force(spark, tables_dir).where(F.col("segment") == "all")
+    rates = overall.groupBy(norm_lower("area").alias("area"), "date").agg(
+        F.count(F.lit(1)).alias("n_series"), F.avg("u_rate").alias("u_rate")
+    )
+    rule = rule_of(rates, "u_rate", ["area"], "date", threshold=threshold, keep=["n_series", "u_rate"])
+    rule = rule.withColumn("sahm_value", F.round("sahm_value", 6))
+    return rule.withColumn("triggered", F.col("sahm_value") >= threshold)
+
+
 def recession_report(indicator: DataFrame, threshold: float = RECESSION_THRESHOLD) -> DataFrame:
     """Per series: first signal, peak value, the earliest date of the peak, months covered."""
     ind = F.col("u_rate")

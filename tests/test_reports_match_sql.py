@@ -43,6 +43,7 @@ CASES = {
     "sahm_indicator": (labour.sahm_indicator, {}, labour_sql.SAHM_INDICATOR),
     "first_crossing": (labour.first_crossing, {}, labour_sql.FIRST_CROSSING),
     "sahm_rule": (labour.sahm_rule, {}, labour_sql.SAHM_RULE),
+    "sahm_rule_by_area": (labour.sahm_rule_by_area, {}, labour_sql.SAHM_RULE_BY_AREA),
     "recession_indicator": (labour.recession_indicator, {}, labour_sql.RECESSION_INDICATOR),
     "read_fund_envelopes": (funds.read_fund_envelopes, {}, funds_sql.READ_FUND_ENVELOPES),
     "bulk_load_funds": (funds.bulk_load_funds, {}, funds_sql.BULK_LOAD_FUNDS),
