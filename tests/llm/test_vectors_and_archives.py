@@ -24,6 +24,21 @@ def test_links_equal_brute_force(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_dense_cluster_is_linked_with_the_pivots_of_a_large_table(spark, monkeypatch):
+    """Two thirds of the vectors vary independently round one centre; the number of pivots is that of a million vectors."""
+    monkeypatch.setattr("ekonomi.llm.pivots.BLOCK", 300)
+    rng = np.random.default_rng(1)
+    around = rng.normal(size=64) + rng.normal(size=(1000, 64)) * 0.3
+    vectors = np.concatenate([around, rng.normal(size=(500, 64))])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.id: r.n_links for r in similar_vectors(frame, n_pivots=4_096).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert linked.sum() > 300_000
+    found = np.array([got[i] for i in range(len(vectors))])
+    assert (found <= linked).all() and found.sum() >= 0.999 * linked.sum()
+
+
 def test_archives_give_pages_back(spark):
     pages = ["<p>a</p>", None, "", "<p>a</p>", "é\r\n\r\nWARC/1.1\r\n" * 3000, "0\r\n\r\n", "x" * 40_000]
     frame = spark.createDataFrame([(i, f"http://a/{i} b", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
