@@ -1,11 +1,13 @@
 """Removal of lines whose template recurs across documents, with a fixed-depth template tree.
 
 A line goes down the tree by its number of tokens (parted by spaces) and its
-leading tokens; numbers count as variable fields. In each leaf, a token that at
-least half of the lines have at the same position is constant, and the other
-positions are variable too. Lines that agree with all constants share the
-leaf's template if the constants make up most of it; any other line is a
-template of its own. "Posted by Ana on 3 May" and "Posted by Jo on 12 May" thus
+leading tokens; numbers count as variable fields. A line's tokens are ranked by
+how many different lines of its leaf have them at the same position. The
+highest, which make up most of the line, are its constants, and the other
+positions are variable too. Lines with the same constants share a template, of
+which a leaf may hold many; a line with too few tokens in common with others is
+a template of its own. Each different line counts once, so that one frequent
+line can't make its own fields look constant. "Posted by Ana on 3 May" and "Posted by Jo on 12 May" thus
 count as one line, while sentences that merely begin alike do not.
 
 Copies of one document don't make its lines boilerplate: a template counts
@@ -62,17 +64,19 @@ def drop_recurring_lines(
     leaves = known.groupBy("leaf").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_key").alias("low"), F.max("line_key").alias("high")
     ).where((F.col("n") >= min_documents) & (F.col("low") < F.col("high")))
-    leaves = broadcast_if_small(stored(leaves.select("leaf", "n"), "line-templates"))
+    leaves = broadcast_if_small(stored(leaves.select("leaf"), "line-templates"))
     lines = source.select(F.explode_outer("lines").alias("line")).select(bare)
-    crowded = lines.withColumn("leaf", _leaf(F.col("line"))).join(leaves, "leaf").select("leaf", "n", F.xxhash64("line").alias("line_key"), "line")
-    crowded = stored(crowded, "line-templates").withColumn("tokens", F.split("line", " "))
-    places = crowded.select("leaf", "n", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))
-    constants = places.groupBy("leaf", "n", "length", "place", F.xxhash64("token").alias("token")).agg(F.count(F.lit(1)).alias("times"))
-    constants = constants.where(F.col("times") * 2 > F.col("n"))
-    trees = constants.groupBy("leaf", "length").agg(F.collect_list(F.struct("place", "token")).alias("constants"))
-    trees = trees.where((F.size("constants") >= F.col("length") * min_constant) & (F.size("constants") < F.col("length")))
-    fits = F.forall("constants", lambda c: F.xxhash64(F.get("tokens", c["place"])) == c["token"])
-    general = crowded.join(trees, "leaf").where(fits).select("line_key", F.col("leaf").alias("template")).distinct()
+    crowded = lines.withColumn("leaf", _leaf(F.col("line"))).join(leaves, "leaf").select("leaf", F.xxhash64("line").alias("line_key"), "line")
+    crowded = stored(crowded.distinct(), "line-templates").withColumn("tokens", F.split("line", " "))
+    places = crowded.select("leaf", "line_key", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))
+    places = places.withColumn("token", F.xxhash64("token"))
+    constants = places.groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("times")).alias("rank"), "place", "token")))
+    common = places.join(constants, ["leaf", "place", "token"]).groupBy("leaf", "line_key", "length").agg(ranked.alias("constants"))
+    least = F.ceil(F.col("length") * min_constant).cast("int")
+    common = common.where((F.size("constants") >= least) & (least < F.col("length")))
+    template = F.xxhash64("leaf", F.transform(F.slice("constants", 1, least), lambda c: F.struct(c["place"], c["token"])))
+    general = common.select("line_key", template.alias("template"))
 
     general = broadcast_if_small(stored(general, "line-templates"))
     named = known.join(general, "line_key", "left").withColumn("template", F.coalesce("template", "line_key"))
