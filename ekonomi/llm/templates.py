@@ -13,7 +13,9 @@ count as one line, while sentences that merely begin alike do not.
 Copies of one document don't make its lines boilerplate: a template counts
 once per family of documents. The family of a line is told by the smallest
 hash of the document's lines (the largest, for the line with the smallest),
-which copies and most near-copies share.
+which copies and most near-copies share. Unrelated documents share it too if it
+is boilerplate's, so families are told anew, by another hash and without the
+lines found to recur, until no more are found.
 """
 
 from __future__ import annotations
@@ -80,11 +82,25 @@ def drop_recurring_lines(
 
     general = broadcast_if_small(stored(general, "line-templates"))
     named = known.join(general, "line_key", "left").withColumn("template", F.coalesce("template", "line_key"))
-    ends = known.groupBy("id").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-    family = F.when(F.col("line_key") != F.col("low"), F.col("low")).otherwise(F.col("high"))
-    recurring = named.join(ends, "id").groupBy("template", family.alias("family")).agg(F.lit(1).alias("one")).groupBy("template").count()
-    recurring = recurring.where(F.col("count") >= min_documents).select("template")
-    dropped = named.join(broadcast_if_small(stored(recurring, "line-templates")), "template", "semi")
+    named = stored(named, "line-templates")
+    often = named.groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents).select("template")
+    often = stored(named.join(broadcast_if_small(stored(often, "line-templates")), "template", "semi"), "line-templates")
+    recurring, found, passes = None, 0, 0
+    while True:
+        marks, open_lines = named, often
+        if recurring is not None:
+            marks, open_lines = (t.join(broadcast_if_small(recurring), "template", "anti") for t in (named, often))
+        mark = F.xxhash64("line_key", F.lit(passes))
+        ends = marks.groupBy("id").agg(F.min(mark).alias("low"), F.max(mark).alias("high"))
+        family = F.when(mark != F.col("low"), F.col("low")).otherwise(F.col("high"))
+        families = open_lines.join(ends, "id").groupBy("template", family.alias("family")).agg(F.lit(1).alias("one")).groupBy("template").count()
+        more = families.where(F.col("count") >= min_documents).select("template")
+        recurring = stored(more if recurring is None else recurring.union(more), "line-templates")
+        before, found, passes = found, recurring.count(), passes + 1
+        # Two hashes at least: lines that always stand together may hide each other under one.
+        if passes > 1 and found == before:
+            break
+    dropped = often.join(broadcast_if_small(recurring), "template", "semi")
     dropped = dropped.groupBy("id").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("id", "_id")
 
     joined = docs.join(dropped, F.col(id_col) == F.col("_id"), "left")
