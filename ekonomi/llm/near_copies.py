@@ -1,8 +1,8 @@
 """Near-copies of documents by word shingles: MinHash bands propose, odd sketches sift, full sets decide.
 
-Each text's set of shingles is sampled by 256 MinHash values. Bands of eight
-values are join keys: two sets of similarity 0.85 share at least one of the 32
-bands in all but 1 of 25,000 cases. The same samples are folded into a bitmap
+Each text's set of shingles is sampled by MinHash values. Bands of up to eight
+values are join keys, as many as it takes for two sets just similar enough to
+share at least one in all but 1 of 25,000 cases. 256 samples are folded into a bitmap
 in which every sample flips one bit (an odd sketch). Equal samples cancel out
 in the XOR of two bitmaps, so its population count tells how many samples
 differ, most precisely where similarity is high. Pairs that it can't rule out
@@ -30,8 +30,10 @@ from .components import connected
 from .stored import rows, stored
 from .words import mix, powers, shingle_set
 
-BANDS, BAND_ROWS = 32, 8
-SAMPLES = BANDS * BAND_ROWS
+# Share of the pairs at the threshold that have no band in common, and values in all bands if shorter bands can keep to it.
+MISSED, BANDED = 1 / 25_000, 320
+BAND_ROWS = 8
+SAMPLES = 256
 SKETCH_BITS = 1024
 # Samples and bits of the sketches that tell apart the members of large groups of near-copies.
 FINE_SAMPLES, FINE_BITS = 2048, 8192
@@ -67,7 +69,19 @@ def most_differing_bits(percent: int, samples: int = SAMPLES, bits: int = SKETCH
     return math.ceil(expected + 8)
 
 
-def _signatures(n_words: int):
+def band_layout(percent: int) -> tuple[int, int]:
+    """Number of bands and values in each, for sets at least ``percent`` similar: the longest bands that miss few enough pairs."""
+    alike = min(max(percent, 1), 99) / 100
+    for n_rows in range(BAND_ROWS, 0, -1):
+        n_bands = math.ceil(math.log(MISSED) / math.log(1 - alike**n_rows))
+        if n_bands * n_rows <= BANDED:
+            break
+    return n_bands, n_rows
+
+
+def _signatures(n_words: int, percent: int):
+    n_bands, n_rows = band_layout(percent)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -76,11 +90,11 @@ def _signatures(n_words: int):
                 if not len(shingles):
                     out.append((key, 0, None, [], []))
                     continue
-                samples = minhashes(shingles)
-                bands = (samples.reshape(BANDS, BAND_ROWS) * powers(_FACTORS[0].item(), BAND_ROWS)).sum(axis=1)
-                bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
+                samples = minhashes(shingles, max(SAMPLES, n_bands * n_rows))
+                bands = (samples[: n_bands * n_rows].reshape(n_bands, n_rows) * powers(_FACTORS[0].item(), n_rows)).sum(axis=1)
+                bands = mix(bands + np.arange(n_bands, dtype=np.uint64))
                 content = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                out.append((key, len(shingles), content, bands.view(np.int64), odd_sketch(samples)))
+                out.append((key, len(shingles), content, bands.view(np.int64), odd_sketch(samples[:SAMPLES])))
             yield _batch(out, pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()),
                          names=["id", "n", "content", "bands", "sketch"])
 
@@ -128,7 +142,7 @@ def near_copies(
     Rows that repeat an id are returned as often. ``id_col`` is an integer.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    signed = stored(source.mapInArrow(_signatures(n_words), _SIGNATURES), "near-copies")
+    signed = stored(source.mapInArrow(_signatures(n_words, percent), _SIGNATURES), "near-copies")
     linked = signed.where("n > 0 and id is not null")
     leaders = linked.groupBy("content").agg(F.min("id").alias("leader"))
     first = linked.join(leaders, (F.col("id") == F.col("leader")) & (linked["content"] == leaders["content"]), "semi")
