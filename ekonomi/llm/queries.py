@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .byte_pairs import decode_ids, default_ranks, encode_texts
 from .decontamination import benchmark_passages
 from .language import fit_languages, fold, identify_languages
 from .near_copies import near_copies
@@ -21,6 +22,7 @@ from .stored import stored
 from .templates import drop_recurring_lines
 from .toxicity import fit_toxicity, score_toxicity
 from .warc import read_archives, write_archives
+from .whitening import whiten
 
 N_SHARDS = 40
 SEQUENCE_TOKENS = 2048
@@ -105,3 +107,19 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What stays of every document once passages of 20 words that occurred before are removed."""
     found = remove_repeats(_table(spark, tables, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Byte-pair ids of every document and the text they decode to, as lengths and digests."""
+    ranks = default_ranks()
+    encoded = decode_ids(encode_texts(_table(spark, tables, "documents"), ranks), ranks)
+    return encoded.select(
+        F.col("id").alias("doc_id"), F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding along the 16 principal components, each scaled to variance 1."""
+    found = whiten(_table(spark, tables, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.expr("try_cast(deviation as long)"))

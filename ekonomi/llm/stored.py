@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ..session import work_dir
@@ -24,3 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of a batch one at a time, so only one long text is copied at once."""
     return zip(*[(v.as_py() for v in column) for column in batch.columns])
+
+
+def slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch whose ``column`` holds ``limit`` bytes at most, or a single longer value."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_pylist()
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if total + size > limit and i > start:
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield batch.slice(start)
