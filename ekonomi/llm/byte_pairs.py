@@ -56,13 +56,15 @@ class Vocabulary:
     def __init__(self, tokens: dict[bytes, int]):
         self.ids = tokens
         self.bytes = {rank: token for token, rank in tokens.items()}
+        # Ids as little-endian 32-bit integers.
+        self.written = {rank: rank.to_bytes(4, "little") for rank in self.bytes}
         singles = [rank for token, rank in tokens.items() if len(token) == 1]
         merged = sorted(rank for token, rank in tokens.items() if len(token) > 1)
         if len(singles) < 256 or merged and merged[0] < max(singles):
             raise ValueError("a byte-pair vocabulary begins with the 256 single bytes")
         self.reached = {self.bytes[rank]: rank for rank in singles}
         self.parts: dict[int, tuple[int, int]] = {}
-        # Lengths of the tokens that end in two given bytes, longest first.
+        # Lengths of the tokens that end in three given bytes, longest first.
         self.lengths: dict[bytes, list[int]] = {}
         for rank in merged:
             # With all earlier merges done, a token is about to be joined from exactly two parts.
@@ -71,7 +73,7 @@ class Vocabulary:
             if len(parts) == 2:
                 self.parts[rank] = (parts[0], parts[1])
                 self.reached[token] = rank
-                known = self.lengths.setdefault(token[-2:], [])
+                known = self.lengths.setdefault(token[-3:], [])
                 if len(token) not in known:
                     known.append(len(token))
                     known.sort(reverse=True)
@@ -161,13 +163,18 @@ class PrefixTable:
 
     def _last_token(self, end: int) -> int:
         vocabulary, data, last = self.vocabulary, self.data, self.last
-        if end > 1:
-            for length in vocabulary.lengths.get(data[end - 2 : end], ()):
+        reached = vocabulary.reached
+        if end > 2:
+            for length in vocabulary.lengths.get(data[end - 3 : end], ()):
                 if length <= end:
-                    token = vocabulary.reached.get(data[end - length : end])
+                    token = reached.get(data[end - length : end])
                     if token is not None and (length == end or vocabulary.stay_apart(last[end - length], token)):
                         return token
-        return vocabulary.reached[data[end - 1 : end]]
+        if end > 1:
+            token = reached.get(data[end - 2 : end])
+            if token is not None and (end == 2 or vocabulary.stay_apart(last[end - 2], token)):
+                return token
+        return reached[data[end - 1 : end]]
 
 
 def disputed_characters() -> dict[int, str]:
@@ -231,7 +238,7 @@ class Encoder:
 
     def _learn(self, matches: set[str]) -> None:
         """Encode new matches in order, so that each one goes on from what it shares with the one before."""
-        table, whole, older = PrefixTable(self.vocabulary), self.vocabulary.ids, self.older
+        table, whole, older, written = PrefixTable(self.vocabulary), self.vocabulary.ids, self.older, self.vocabulary.written
         for data, match in sorted((match.encode(), match) for match in matches):
             if match in older:
                 self.known[match] = older[match]
@@ -243,7 +250,7 @@ class Encoder:
                 table.cut(shared)
                 table.append(data[shared:])
                 ids = table.ids()
-            self.known[match] = np.array(ids, dtype="<u4").tobytes()
+            self.known[match] = b"".join(map(written.__getitem__, ids))
 
 
 def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT) -> DataFrame:
@@ -255,10 +262,11 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     Repeated rows are encoded each; other columns are not read.
     """
     with open(ranks, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast((Vocabulary.read(file), pattern, disputed_characters()))
+        # A Python worker keeps the encoder from task to task, with the matches that it knows.
+        shared = docs.sparkSession.sparkContext.broadcast(Encoder(Vocabulary.read(file), pattern, disputed_characters()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = shared.value
         for batch in batches:
             for part in slices(batch, "text", TEXT_BYTES):
                 done = encoder.encode([text or "" for (text,) in rows(part.select(["text"]))])
