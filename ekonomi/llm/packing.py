@@ -29,8 +29,8 @@ GROUP_PIECES = 100_000
 # Sequences that a group passes up, and groups that are packed together there.
 CARRIED = 200
 FAN_IN = 16
-# Words whose token ids a Python worker remembers at a time, about 200 MB.
-KNOWN_WORDS = 1_000_000
+# Words whose token ids a Python worker remembers at a time, about 50 MB.
+KNOWN_WORDS = 250_000
 # The same for words that begin a text.
 FIRST_WORDS = 50_000
 
