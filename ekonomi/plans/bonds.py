@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -42,7 +42,7 @@ from ..operators.stats import (
 )
 from ..session import work_dir
 from ..sinks.envelopes import default_meta, envelope_records, read_envelopes, write_envelopes
-from ..sinks.tables import BONDS_GII, BONDS_MGS, LoadReport, table_exists, write_table
+from ..sinks.tables import BONDS_GII, BONDS_MGS, LoadReport, observed, read_declared, write_table
 from ..sources import tables
 from ..sources.feed import (
     DATASET_OF,
@@ -105,16 +105,9 @@ def gated_records(decoded: DataFrame, keep: list[str] | None = None) -> DataFram
     return flatten_records(decoded, keep, passes_gate())
 
 
-def distinct_records(decoded: DataFrame, split_at: dt.datetime = HISTORY_SPLIT) -> DataFrame:
-    """Stored history and fresh records merged into distinct records (instrument + fields).
-
-    History is what was fetched before ``split_at``; the result does not
-    depend on the split, which the split itself demonstrates.
-    """
-    recs = gated_records(decoded, ["fetch_id", "fetched_at"])
-    early = F.col("fetched_at") < utc_instant(split_at)
-    cols = ["instrument", *QUOTE_FIELDS]
-    return append_distinct(recs.where(early), recs.where(~early), cols)
+def distinct_records(decoded: DataFrame) -> DataFrame:
+    """The distinct records (instrument and fields) of all fetches that pass the gate."""
+    return gated_records(decoded).select("instrument", *QUOTE_FIELDS).distinct()
 
 
 def cast_quotes(records: DataFrame) -> DataFrame:
@@ -179,12 +172,13 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_quotes(cast_quotes(distinct_records(_decoded(spark, tables_dir))))
 
 
-def _gii(spark: SparkSession, tables_dir: str) -> DataFrame:
+def investment_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned quotes of the investment issues."""
     return _clean(spark, tables_dir).where(F.col("instrument") == "gii")
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_maturity_features(_gii(spark, tables_dir))
+    return with_maturity_features(investment_issues(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- feed reports
@@ -232,8 +226,10 @@ def order_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_distinct_bonds(spark: SparkSession, tables_dir: str, split_at: dt.datetime = HISTORY_SPLIT) -> DataFrame:
-    """Stored (fetched before the split) and fresh records, distinct over all fields."""
-    return distinct_records(_decoded(spark, tables_dir), split_at)
+    """Stored (fetched before the split) and fresh records, distinct over all fields; the split doesn't show."""
+    records = gated_records(_decoded(spark, tables_dir), ["fetch_id", "fetched_at"])
+    early = F.col("fetched_at") < utc_instant(split_at)
+    return append_distinct(records.where(early), records.where(~early), ["instrument", *QUOTE_FIELDS])
 
 
 def bond_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,6 +243,30 @@ def pending_bond_days(spark: SparkSession, tables_dir: str, today: dt.date | str
     return pending_days(marks.agg(F.max("mark_date").alias("mark")), today)
 
 
+def days_never_delivered(decoded: DataFrame, today: dt.date | str, start: dt.date = FEED_START) -> DataFrame:
+    """Days before the latest stored date for which no response could be read, with how often they were tried.
+
+    A refresh starts at the mark, so these days stay missing unless they are
+    fetched on purpose. One readable response, even an empty one, delivers a day.
+    """
+    marks = high_water_mark(gated_records(decoded), INSTRUMENT_CODES)
+    end = F.least(F.date_sub(F.max("mark_date"), 1), F.lit(as_date(today)))
+    span = marks.agg(end.alias("end")).where(F.col("end") >= F.lit(start))
+    days = span.select(F.explode(F.sequence(F.lit(start), F.col("end"))).alias("day"))
+    tried = decoded.groupBy(F.col("request_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+        F.max("parsed").alias("delivered"),
+    )
+    missing = days.join(tried, "day", "left").where(~F.coalesce("delivered", F.lit(False)))
+    return missing.select("day", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_status")
+
+
+def bond_refetch_days(spark: SparkSession, tables_dir: str, today: dt.date | str) -> DataFrame:
+    """Days that the feed still owes and that no later refresh would ask for again."""
+    return days_never_delivered(_decoded(spark, tables_dir), today)
+
+
 def cast_bond_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed investment-issue and securities quotes from the distinct stored records."""
     return cast_quotes(distinct_records(_decoded(spark, tables_dir)))
@@ -307,8 +327,15 @@ def refresh_bond_history(
     # One row per calendar day, so the day list is small and bounded by the calendar.
     wanted = responses.join(F.broadcast(days.select(F.col("day").alias("request_date"))), "request_date", "left_semi")
     decoded = decoded_responses(wanted)
-    used, unparsed = decoded.agg(F.count(F.lit(1)), F.count(F.when(~F.col("parsed"), 1))).first()
-    fresh = gated_records(decoded, ["fetch_id", "request_date"]).join(F.broadcast(marks), "instrument")
+    # Bodies are decoded once: their records are kept, and the fetches counted on the way.
+    counts = Observation("bond_refresh")
+    decoded = decoded.observe(
+        counts, F.count(F.lit(1)).alias("used"), F.count(F.when(~F.col("parsed"), 1)).alias("unparsed")
+    )
+    kept = work_dir(spark, "fetched_records")
+    gated_records(decoded, ["fetch_id", "request_date"]).write.parquet(kept)
+    seen = observed(counts)
+    fresh = spark.read.parquet(kept).join(F.broadcast(marks), "instrument")
     fresh = fresh.where(F.col("request_date") >= F.col("mark_date"))
     cols = ["instrument", *QUOTE_FIELDS]
     merged = append_distinct(history.select(*cols), fresh.select(*cols), cols).withColumn(
@@ -323,7 +350,7 @@ def refresh_bond_history(
         )
     meta = base_meta.select("dataset", stamp_provenance(F.col("meta"), today, FEED_START).alias("meta"))
     write_envelopes(merged, QUOTE_FIELDS, meta, out_path, F.substring("trading_date", 1, 4))
-    return RefreshReport(out_path, used, unparsed)
+    return RefreshReport(out_path, seen.get("used", 0), seen.get("unparsed", 0))
 
 
 def table_exists_json(spark: SparkSession, path: str) -> bool:
@@ -386,12 +413,17 @@ class BondLoad:
     mgs: LoadReport
 
 
+def bond_table_rows(typed: DataFrame) -> DataFrame:
+    """Typed quotes in the shape of the declared tables: the maturity date built from month and year."""
+    return typed.withColumn("maturity_date", maturity_date())
+
+
 def load_bond_tables(typed: DataFrame, gii_path: str, mgs_path: str) -> BondLoad:
     """Write typed quotes to the declared tables, partitioned by trading year.
 
     Columns are conformed by name; maturity_date is built from month and year.
     """
-    rows = typed.withColumn("maturity_date", maturity_date())
+    rows = bond_table_rows(typed)
     gii = write_table(rows.where(F.col("instrument") == "gii"), BONDS_GII, gii_path, "append", "trading_date")
     mgs = write_table(rows.where(F.col("instrument") == "mgs"), BONDS_MGS, mgs_path, "append", "trading_date")
     return BondLoad(gii, mgs)
@@ -404,17 +436,9 @@ def bulk_load_bonds(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_bond_tables(cast_quotes(distinct_records(_decoded(spark, tables_dir))), gii_path, mgs_path)
     cols = ["trading_date", "tenure", "maturity_date", "coupon", "tra_yie_low", "tra_yie_high",
             "tra_yie_close", "tot_vol", "daily_change"]
-    parts = []
-    for code, path in (("gii", gii_path), ("mgs", mgs_path)):
-        if table_exists(spark, path):
-            df = spark.read.parquet(path)
-            if "coupon" not in df.columns:
-                df = df.withColumn("coupon", F.lit(None).cast("double"))
-            parts.append(df.select(F.lit(code).alias("instrument"), *cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    gii = read_declared(spark, BONDS_GII, gii_path).withColumn("coupon", F.lit(None).cast("double"))
+    mgs = read_declared(spark, BONDS_MGS, mgs_path)
+    return gii.select(F.lit("gii").alias("instrument"), *cols).unionByName(mgs.select(F.lit("mgs").alias("instrument"), *cols))
 
 
 # ---------------------------------------------------------------- analyses
@@ -427,12 +451,12 @@ def maturity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarterly_tenure_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traded volume per investment-issue tenure and calendar quarter."""
-    return quarterly_volume(_gii(spark, tables_dir), ["tenure"])
+    return quarterly_volume(investment_issues(spark, tables_dir), ["tenure"])
 
 
 def sort_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarterly volume table with its place when ordered by numeric tenure, then quarter."""
-    vol = quarterly_volume(_gii(spark, tables_dir), ["tenure"]).withColumn("tenure_years", tenure_years("tenure"))
+    vol = quarterly_volume(investment_issues(spark, tables_dir), ["tenure"]).withColumn("tenure_years", tenure_years("tenure"))
     ordered = positions_by_major(vol, [("tenure_years", True)], [("quarter", True), ("tenure", True)], "position")
     return ordered.select(
         "tenure", "quarter", "first_trading_date", "total_volume", "tenure_years", "position"
@@ -455,7 +479,7 @@ def two_payments_left(spark: SparkSession, tables_dir: str, payments: int = 2) -
 
 def distinct_tenures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct tenure texts with their numeric years and number of quotes."""
-    q = _gii(spark, tables_dir).where(F.col("tenure").isNotNull())
+    q = investment_issues(spark, tables_dir).where(F.col("tenure").isNotNull())
     return q.groupBy("tenure").agg(F.count(F.lit(1)).alias("n_quotes")).select(
         "tenure", tenure_years("tenure").alias("tenure_years"), "n_quotes"
     )
@@ -485,7 +509,7 @@ def maturity_yield_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closing_yield_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean closing yield per trading day and tenure: the historical yield chart's data."""
-    return series_by_group(_gii(spark, tables_dir), "trading_date", "tra_yie_close", "tenure", "mean_close")
+    return series_by_group(investment_issues(spark, tables_dir), "trading_date", "tra_yie_close", "tenure", "mean_close")
 
 
 def coupon_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -509,7 +533,7 @@ def yield_curve(
     spark: SparkSession, tables_dir: str, short: str = "3Y", long: str = "10Y"
 ) -> DataFrame:
     """Quarterly long-minus-short mean closing yield and whether the curve is inverted."""
-    q = _gii(spark, tables_dir).withColumn("quarter", quarter_start("trading_date"))
+    q = investment_issues(spark, tables_dir).withColumn("quarter", quarter_start("trading_date"))
     return curve_slope(q, "quarter", short, long)
 
 
@@ -517,7 +541,7 @@ def yield_spread_daily(
     spark: SparkSession, tables_dir: str, short: str = "3Y", long: str = "10Y"
 ) -> DataFrame:
     """The same slope per trading day: the data behind a daily inversion chart."""
-    return curve_slope(_gii(spark, tables_dir), "trading_date", short, long)
+    return curve_slope(investment_issues(spark, tables_dir), "trading_date", short, long)
 
 
 # ---------------------------------------------------------------- data quality

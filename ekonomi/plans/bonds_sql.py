@@ -308,3 +308,51 @@ d AS (
   FROM gii GROUP BY 1
 )
 SELECT trading_date, short_mean, long_mean, long_mean - short_mean AS spread, long_mean - short_mean < 0 AS inverted FROM d"""
+
+# Quotes of each day's newest usable fetch: the greatest update stamp, then the latest fetch.
+CURRENT_BOND_QUOTES = "WITH " + RECORDS + r""",
+current_fetches AS (
+  SELECT fetch_id, request_date FROM (
+    SELECT s.fetch_id, s.request_date, row_number() OVER (
+      PARTITION BY s.request_date ORDER BY s.last_updated DESC NULLS LAST, d.fetched_at DESC, s.fetch_id DESC) AS rn
+    FROM summary s JOIN decoded d USING (fetch_id) WHERE s.parsed AND s.n_mgs >= 1)
+  WHERE rn = 1
+)
+SELECT c.request_date, r.fetch_id, r.instrument, r.record_index, r.trading_date, r.tenure, r.maturity_month, r.maturity_year,
+       r.coupon, r.tra_yie_low, r.tra_yie_high, r.tra_yie_close, r.tot_vol, r.daily_change
+FROM records r JOIN current_fetches c USING (fetch_id)"""
+
+# Records with a field that can't be read as its type, and which fields those are.
+QUARANTINE_BOND_QUOTES = "WITH " + DISTINCT_RECORDS + rf""",
+checked AS (
+  SELECT *, list_filter([
+    CASE WHEN trading_date IS NOT NULL AND (NOT regexp_full_match(trading_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              OR TRY_CAST(trading_date AS DATE) IS NULL) THEN 'trading_date' END,
+    CASE WHEN maturity_month IS NULL OR NOT regexp_full_match(maturity_month, '-?[0-9]+') THEN 'maturity_month' END,
+    CASE WHEN maturity_year IS NULL OR NOT regexp_full_match(maturity_year, '-?[0-9]+') THEN 'maturity_year' END,
+    CASE WHEN instrument = 'mgs' AND NOT regexp_full_match(coupon, {_DEC}) THEN 'coupon' END,
+    CASE WHEN NOT regexp_full_match(tra_yie_low, {_DEC}) THEN 'tra_yie_low' END,
+    CASE WHEN NOT regexp_full_match(tra_yie_high, {_DEC}) THEN 'tra_yie_high' END,
+    CASE WHEN NOT regexp_full_match(tra_yie_close, {_DEC}) THEN 'tra_yie_close' END,
+    CASE WHEN NOT regexp_full_match(tot_vol, {_DEC}) THEN 'tot_vol' END,
+    CASE WHEN NOT regexp_full_match(daily_change, {_DEC}) THEN 'daily_change' END
+  ], lambda x: x IS NOT NULL) AS bad_fields
+  FROM distinct_records WHERE instrument IN ('gii', 'mgs')
+)
+SELECT * FROM checked WHERE len(bad_fields) > 0"""
+
+# Days without a readable response before the latest stored trading date.
+BOND_REFETCH_DAYS = "WITH " + DISTINCT_RECORDS + r""",
+span AS (
+  SELECT least(coalesce(max(CASE WHEN regexp_full_match(trading_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                 THEN TRY_CAST(trading_date AS DATE) END), DATE '2006-09-28') - 1, DATE '2027-01-10')::DATE AS last_day
+  FROM distinct_records
+),
+days AS (SELECT d::DATE AS day FROM span, generate_series(DATE '2006-09-29', last_day, INTERVAL 1 DAY) g(d)),
+tried AS (
+  SELECT request_date, count(*) AS attempts, bool_or(parsed) AS delivered,
+         max_by(status, (fetched_at, fetch_id)) AS last_status
+  FROM decoded GROUP BY 1
+)
+SELECT day, coalesce(attempts, 0) AS attempts, last_status FROM days LEFT JOIN tried ON day = request_date
+WHERE NOT coalesce(delivered, false)"""

@@ -50,10 +50,8 @@ def read_fund_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_fund_returns(rows: DataFrame, path: str) -> LoadReport:
     """Append fund rows to the declared table; ``extra["per_fund"]`` counts the rows of each fund."""
-    funds = [r["fund"] for r in rows.select("fund").distinct().collect()]
-    counts = [F.count(F.when(F.col("fund").eqNullSafe(F.lit(name)), 1)).alias(f"fund {i}") for i, name in enumerate(funds)]
-    report = write_table(rows, FUND_RETURNS, path, "append", "year", extra_metrics=counts)
-    report.extra = {"per_fund": {name: report.extra.get(f"fund {i}", 0) for i, name in enumerate(funds)}}
+    report = write_table(rows, FUND_RETURNS, path, "append", "year")
+    report.extra = {"per_fund": {r["fund"]: r["count"] for r in rows.groupBy("fund").count().collect()}}
     return report
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, iso_text, month_start, utc_date, utc_midnight
@@ -27,6 +27,7 @@ from ..functions.text import norm_lower, norm_upper
 from ..operators.cleaning import clean_lookup, dedup_first_by_file
 from ..operators.filters import after_watermark
 from ..operators.incremental import current_mark, pending_months as pending_months_of, watermark_status as status_of
+from ..operators.indices import chained_index
 from ..operators.joins import broadcast_if_small
 from ..operators.stats import approx_quantiles, describe_columns, exact_quantiles, histogram_1d
 from ..session import work_dir
@@ -326,10 +327,8 @@ def as_records(rows: DataFrame) -> DataFrame:
 def load_annual_files(spark: SparkSession, landing: DataFrame, target: str) -> LoadReport:
     """Backfill every row of the annual files into price_records; ``extra["per_file"]`` counts the rows of each file."""
     rows = annual_rows(landing)
-    names = [r["src_file"] for r in rows.select("src_file").distinct().collect()]
-    counts = [F.count(F.when(F.col("src_file") == name, 1)).alias(name) for name in names]
-    report = write_table(as_records(rows), PRICE_RECORDS, target, "append", "day", extra_metrics=counts)
-    report.extra = {"per_file": report.extra}
+    report = write_table(as_records(rows), PRICE_RECORDS, target, "append", "day")
+    report.extra = {"per_file": {r["src_file"]: r["count"] for r in rows.groupBy("src_file").count().collect()}}
     return report
 
 
@@ -434,6 +433,23 @@ def enrich_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def store_states(premises: DataFrame) -> DataFrame:
+    """The states of every store, upper-cased and trimmed; a store can have several."""
+    states = clean_premises(premises).select("premise_code", norm_upper("state").alias("state"))
+    return states.where(F.col("state").isNotNull()).distinct()
+
+
+def item_groups(items: DataFrame) -> DataFrame:
+    """The group of every item, lower-cased and trimmed."""
+    return items.select("item_code", norm_lower("item_group").alias("item_group")).distinct()
+
+
+def positive_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-in-file-order observations with a price above zero."""
+    price = F.col("price")
+    return dedup_first_prices(spark, tables_dir).where((price > 0) & ~F.isnan(price))
+
+
 def deduped_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-in-file-order observations that carry a price."""
     return dedup_first_prices(spark, tables_dir).where(F.col("price").isNotNull())
@@ -442,12 +458,7 @@ def deduped_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_price_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price per month, item and state; state names compared trimmed and upper-cased."""
     obs = deduped_prices(spark, tables_dir)
-    states = (
-        clean_premises(tables.price_premises(spark, tables_dir))
-        .select("premise_code", norm_upper("state").alias("state"))
-        .where(F.col("state").isNotNull())
-        .distinct()
-    )
+    states = store_states(tables.price_premises(spark, tables_dir))
     joined = obs.join(broadcast_if_small(states), "premise_code", "left")
     return joined.groupBy(month_start("date").alias("month"), "item_code", "state").agg(
         F.count(F.lit(1)).alias("n_obs"),
@@ -458,9 +469,7 @@ def item_price_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def price_describe_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price statistics per item group (trimmed, lower-cased); unknown items fall in null."""
-    groups = tables.price_items(spark, tables_dir).select(
-        "item_code", norm_lower("item_group").alias("item_group")
-    ).distinct()
+    groups = item_groups(tables.price_items(spark, tables_dir))
     obs = deduped_prices(spark, tables_dir).join(broadcast_if_small(groups), "item_code", "left")
     d = describe_columns(obs, ["price"], ["item_group"])
     return d.select(
@@ -479,6 +488,47 @@ def approx_price_quartiles(spark: SparkSession, tables_dir: str, rank_error: flo
     return approx_quantiles(deduped_prices(spark, tables_dir), ["item_code"], "price", [0.25, 0.5, 0.75], rank_error)
 
 
+def price_index_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly consumer price index of every state and item group, 100 in its first month."""
+    states = broadcast_if_small(store_states(tables.price_premises(spark, tables_dir)))
+    groups = broadcast_if_small(item_groups(tables.price_items(spark, tables_dir)))
+    obs = positive_prices(spark, tables_dir).join(states, "premise_code", "left").join(groups, "item_code", "left")
+    return chained_index(obs, ["state", "item_group"], "item_code", "price", "date")
+
+
+def latest_store_prices(obs: DataFrame) -> DataFrame:
+    """Every store's latest price of each item, with its date."""
+    return obs.groupBy("item_code", "premise_code").agg(
+        F.max_by("price", "date").alias("price"), F.max("date").alias("price_date")
+    )
+
+
+def cheapest_stores(latest: DataFrame, premises: DataFrame, count: int) -> DataFrame:
+    """The ``count`` cheapest stores for every item in every state, equal prices by the smaller code.
+
+    A store competes in each of its states; one without a state is left out.
+    Each task keeps only its own cheapest stores before rows are shuffled, so
+    an item sold everywhere doesn't gather in one place.
+    """
+    names = clean_premises(premises).groupBy("premise_code").agg(F.min("premise").alias("premise"))
+    stores = store_states(premises).join(names, "premise_code")
+    place = Window.partitionBy("item_code", "state").orderBy("price", "premise_code")
+    ranked = latest.join(broadcast_if_small(stores), "premise_code").withColumn("position", F.row_number().over(place))
+    return ranked.where(F.col("position") <= count).select(
+        "item_code", "state", "position", "premise_code", "premise", "price", "price_date"
+    )
+
+
+def cheapest_premises(
+    spark: SparkSession, tables_dir: str, month: dt.date = dt.date(2026, 12, 1), count: int = 3
+) -> DataFrame:
+    """Where to buy: the cheapest stores for every item and state by their latest price of ``month``."""
+    # Plain bounds, so that the scan reads this month only.
+    days = F.col("date").between(F.lit(month), F.last_day(F.lit(month)))
+    obs = positive_prices(spark, tables_dir).where(days)
+    return cheapest_stores(latest_store_prices(obs), tables.price_premises(spark, tables_dir), count)
+
+
 # ---------------------------------------------------------------- data quality and bulk load
 
 
@@ -546,3 +596,56 @@ def _as_day(value):
     if isinstance(value, dt.datetime):
         return value.date()
     return value
+
+
+# ---------------------------------------------------------------- reconciliation
+
+
+class StoredRowsDiffer(RuntimeError):
+    """A load stored another number of rows than its input accounts for."""
+
+
+def file_outcomes(landing: DataFrame, plan: IngestPlan) -> DataFrame:
+    """What becomes of every landed row, counted for each file.
+
+    A row is loaded, not due (its file is neither annual nor that of a pending
+    month), too old (dated on or before the mark) or a repeat of a key that an
+    annual file or an earlier row holds. The four counts add up to the rows landed.
+    """
+    name, pending = F.col("src_file"), [] if plan.up_to_date else plan.available
+    annual, due = name.startswith(ANNUAL_PREFIX), name.isin(pending)
+    old = due & (F.col("date") <= F.lit(plan.mark))
+    landed = landing.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("rows_landed"),
+        F.count(F.when(~annual & ~due, 1)).alias("rows_not_due"),
+        F.count(F.when(old, 1)).alias("rows_too_old"),
+    )
+    backfilled = annual_rows(landing)
+    new = first_in_file_order(landing.where(due & ~old)).join(backfilled.select(*KEYS), KEYS, "left_anti")
+    loaded = backfilled.select("src_file", "date").unionByName(new.select("src_file", "date")).groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("rows_loaded"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    both = landed.join(loaded, "src_file", "left").withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)))
+    rest = F.col("rows_landed") - F.col("rows_loaded") - F.col("rows_not_due") - F.col("rows_too_old")
+    return both.select(
+        "src_file", "rows_landed", "rows_loaded", "rows_not_due", "rows_too_old", rest.alias("rows_repeated"), "first_date", "last_date"
+    )
+
+
+def reconcile_price_files(spark: SparkSession, tables_dir: str, today: dt.date | str) -> DataFrame:
+    """Backfill and ingest into a new price_records, and account for every landed row.
+
+    Fails if the table doesn't hold exactly the rows that count as loaded.
+    """
+    state = work_dir(spark, "price_reconciliation")
+    target, landing = f"{state}/price_records", tables.price_landing(spark, tables_dir)
+    marks_path = init_state(spark, tables_dir, state)
+    load_annual_files(spark, landing, target)
+    result = run_price_ingest(spark, landing, marks_path, target, today)
+    outcome_path = f"{state}/outcomes"
+    file_outcomes(landing, result.plan).write.parquet(outcome_path)
+    outcomes = spark.read.parquet(outcome_path)
+    expected, stored = outcomes.agg(F.sum("rows_loaded")).first()[0] or 0, read_records(spark, target).count()
+    if expected != stored:
+        raise StoredRowsDiffer(f"{stored} rows are stored, but {expected} landed rows count as loaded")
+    return outcomes

@@ -187,3 +187,79 @@ SELECT 'price_premises', count(*), NULL::DATE, NULL::DATE FROM price_premises
 WHERE premise_code IS NOT NULL AND NOT isnan(premise_code)
 UNION ALL
 SELECT 'price_records', count(*), min(date), max(date) FROM price_landing WHERE starts_with(src_file, 'prices_annual_')"""
+
+_POSITIVE = FIRST + r""",
+positive AS (SELECT * FROM first_rows WHERE price > 0 AND NOT isnan(price))"""
+
+_STATES = PREMISES + """,
+states AS (SELECT DISTINCT premise_code, upper(trim(state, """ + _WS + """)) AS state FROM premises WHERE state IS NOT NULL)"""
+
+# A chained monthly index over `obs (s, g, month, item_code, price)`, one series for each (s, g).
+CHAINED_INDEX = r"""
+cells AS (SELECT s, g, month, item_code, avg(price) AS p FROM obs GROUP BY ALL),
+steps AS (SELECT s, g, month, lag(month) OVER (PARTITION BY s, g ORDER BY month) AS previous FROM (SELECT DISTINCT s, g, month FROM cells)),
+changes AS (
+  SELECT t.s, t.g, t.month, count(b.p) AS n_items, exp(avg(ln(c.p / b.p))) AS relative
+  FROM steps t JOIN cells c ON c.s IS NOT DISTINCT FROM t.s AND c.g IS NOT DISTINCT FROM t.g AND c.month = t.month
+  LEFT JOIN cells b ON b.s IS NOT DISTINCT FROM t.s AND b.g IS NOT DISTINCT FROM t.g AND b.month = t.previous AND b.item_code = c.item_code
+  GROUP BY ALL
+),
+chained AS (
+  SELECT *, 100 * product(coalesce(relative, 1)) OVER (PARTITION BY s, g ORDER BY month ROWS UNBOUNDED PRECEDING) AS price_index
+  FROM changes
+)"""
+
+PRICE_INDEX_BY_STATE = "WITH " + _POSITIVE + "," + _STATES + r""",
+groups AS (SELECT DISTINCT item_code, lower(trim(item_group, """ + _WS + r""")) AS item_group FROM price_items),
+obs AS (
+  SELECT s.state AS s, g.item_group AS g, date_trunc('month', f.date)::DATE AS month, f.item_code, f.price
+  FROM positive f LEFT JOIN states s USING (premise_code) LEFT JOIN groups g ON g.item_code = f.item_code
+),""" + CHAINED_INDEX + r"""
+SELECT s AS state, g AS item_group, month, n_items, relative, price_index FROM chained"""
+
+# The premise's name is left out: any of its names will do.
+CHEAPEST_PREMISES = "WITH " + _POSITIVE + "," + _STATES + r""",
+latest AS (
+  SELECT item_code, premise_code, max_by(price, date) AS price, max(date) AS price_date FROM positive
+  WHERE date BETWEEN DATE '2026-12-01' AND DATE '2026-12-31' GROUP BY ALL
+),
+ranked AS (
+  SELECT l.*, s.state, row_number() OVER (PARTITION BY item_code, state ORDER BY price, premise_code)::INT AS position
+  FROM latest l JOIN states s USING (premise_code)
+)
+SELECT item_code, state, position, premise_code, price, price_date FROM ranked WHERE position <= 3"""
+
+# price_records after the backfill of the annual files and the first ingest.
+_RECORDS = INGEST + r""",
+annual AS (SELECT * FROM price_landing WHERE starts_with(src_file, 'prices_annual_')),
+stored AS (
+  SELECT src_file, date, premise_code, item_code, price FROM annual
+  UNION ALL
+  SELECT src_file, date, premise_code, item_code, price FROM loaded l
+  WHERE NOT EXISTS (SELECT 1 FROM annual a WHERE (a.date, a.premise_code, a.item_code) = (l.date, l.premise_code, l.item_code))
+)"""
+
+RECONCILE_PRICE_FILES = "WITH " + _RECORDS + r""",
+counts AS (
+  SELECT src_file, count(*) AS rows_landed,
+         count(*) FILTER (WHERE NOT starts_with(src_file, 'prices_annual_') AND NOT due) AS rows_not_due,
+         count(*) FILTER (WHERE due AND date <= m) AS rows_too_old
+  FROM (SELECT l.*, m, m < DATE '2027-01-10' AND l.src_file IN (SELECT file_name FROM pending) AS due
+        FROM (SELECT * FROM price_landing) l, mark) GROUP BY 1
+),
+kept AS (SELECT src_file, count(*) AS n, min(date) AS first_date, max(date) AS last_date FROM stored GROUP BY 1)
+SELECT c.src_file, rows_landed, coalesce(n, 0) AS rows_loaded, rows_not_due, rows_too_old,
+       rows_landed - coalesce(n, 0) - rows_not_due - rows_too_old AS rows_repeated, first_date, last_date
+FROM counts c LEFT JOIN kept k USING (src_file)"""
+
+BOOTSTRAP_STORE = "WITH " + _RECORDS + "," + _bonds_sql.CAST + r""",
+rows AS (
+  SELECT 'price_records' AS table_name, date_trunc('month', date)::DATE AS partition_start FROM stored
+  UNION ALL SELECT 'bonds_' || instrument, date_trunc('year', trading_date)::DATE FROM typed
+  UNION ALL SELECT 'price_items', NULL FROM price_items
+  UNION ALL SELECT 'price_premises', NULL FROM price_premises WHERE premise_code IS NOT NULL AND NOT isnan(premise_code)
+  UNION ALL SELECT 'fund_returns', NULL FROM (SELECT unnest(data) FROM fund_envelopes)
+),
+names AS (SELECT unnest(['price_records', 'bonds_gii', 'bonds_mgs', 'price_items', 'price_premises', 'fund_returns']) AS table_name)
+SELECT n.table_name, r.partition_start, count(r.table_name) AS n_rows
+FROM names n LEFT JOIN rows r ON r.table_name = n.table_name GROUP BY 1, 2"""

@@ -57,12 +57,19 @@ class Partitioning:
         if self.kind == "DAY":
             return c.cast("date")
         if self.kind == "HOUR":
-            return F.date_trunc("hour", c)
+            # Whole hours of UTC, also where the session's zone is half an hour off.
+            return F.timestamp_seconds(F.floor(F.unix_seconds(c.cast("timestamp")) / 3600) * 3600)
         if self.kind == "RANGE":
             return range_start(c, self.interval)
         return None
 
 
+    @property
+    def first(self) -> str:
+        """A partition value as it stands in a folder's name, for tables that have no rows yet."""
+        return {"RANGE": "0", "HOUR": "1970-01-01 00%3A00%3A00"}.get(self.kind, "1970-01-01")
+
+
 def range_start(c: Column, interval: int) -> Column:
     """Start of the fixed-width range holding ``c``: c - pmod(c, interval)."""
     return c - F.pmod(c, F.lit(interval))
@@ -110,6 +117,13 @@ BONDS_MGS = TableSpec(
     "tra_yie_high double, tra_yie_close double, tot_vol double, daily_change double",
     Partitioning("YEAR", "trading_date"),
 )
+CURRENT_QUOTES = TableSpec(
+    "current_bond_quotes",
+    "request_date date, fetch_id bigint, instrument string, record_index int, trading_date string, tenure string, "
+    "maturity_month string, maturity_year string, coupon string, tra_yie_low string, tra_yie_high string, "
+    "tra_yie_close string, tot_vol string, daily_change string",
+    Partitioning("MONTH", "request_date"),
+)
 FUND_RETURNS = TableSpec("fund_returns", "fund string, year date, dividend double, bonus double")
 INGEST_MARKS = TableSpec("ingest_marks", "tablename string, latest_date string")
 
@@ -137,6 +151,20 @@ class LoadReport:
     extra: dict = field(default_factory=dict)
 
 
+def create_table(spark: SparkSession, spec: TableSpec, path: str) -> bool:
+    """Create a declared table without rows; false if it existed, which leaves it as it is.
+
+    The new table reads back with its columns, the partition column included:
+    its only file is an empty one, in the first partition if there are any.
+    """
+    if table_exists(spark, path):
+        return False
+    part = spec.partitioning
+    folder = f"{path}/{part.name}={part.first}" if part is not None and part.name else path
+    spark.createDataFrame([], spec.struct).coalesce(1).write.mode("append").parquet(folder)
+    return True
+
+
 def write_table(
     df: DataFrame,
     spec: TableSpec,
@@ -176,15 +204,15 @@ def write_table(
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
-    got = _observed(obs)
+    got = observed(obs)
     rows = int(got.get("rows", 0) or 0)
     extra = {k: v for k, v in got.items() if k not in {"rows", "first", "last", "n_dates"}}
     n_dates = got.get("n_dates") if rows else None
     return LoadReport(spec.name, path, rows, got.get("first"), got.get("last"), n_dates, extra)
 
 
-def _observed(obs: Observation) -> dict:
-    """What a finished write observed; nothing if its input turned out to be empty while it ran.
+def observed(obs: Observation) -> dict:
+    """What a finished write has counted; nothing if its input turned out to be empty while it ran.
 
     Spark then drops the observation with the rest of the plan, and reading it fails.
     """
@@ -197,14 +225,19 @@ def _observed(obs: Observation) -> dict:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
+    """Whether a Parquet table has been written at ``path``, with rows or without."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(location):
+        return False
+    root = store.makeQualified(location).toString()
+    files = store.listFiles(location, True)
+    while files.hasNext():
+        name = files.next().getPath().toString().removeprefix(root)
+        # Files of a write that hasn't finished lie in a folder of its own.
+        if name.endswith(".parquet") and "/_" not in name and "/." not in name:
+            return True
+    return False
 
 
 def read_declared(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:

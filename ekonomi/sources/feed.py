@@ -26,7 +26,6 @@ INSTRUMENTS = [
     ("bills", "short_terms_bills"),
 ]
 DATASET_OF = dict(INSTRUMENTS)
-INSTRUMENT_OF = {name: code for code, name in INSTRUMENTS}
 
 # Text fields of a quote record, in the column order of the flattened table.
 QUOTE_FIELDS = [
@@ -62,17 +61,15 @@ def parse_responses(df: DataFrame, body: str = "body", status: str = "status") -
     object whose ``data`` member is an object. The status is kept, never used
     to drop rows, so failed fetches stay visible downstream.
 
-    Decoding is the costly step and a fetch log is usually a few files, so
-    rows are first spread by ``fetch_id``. The body is decoded as the only
-    element of a list, which text after its end would break.
+    The body is decoded as the only element of a list, which text after its end
+    would break. It passes through an ``explode`` of one element, so Spark
+    decodes it once however often later steps refer to it or filter by it.
     """
-    spread = df.repartition("fetch_id")
     alone = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), ArrayType(FEED_SCHEMA), {"allowSingleQuotes": "false"})
-    decoded = spread.withColumn("_decoded", F.when(F.size(alone) == 1, alone[0]))
-    ok = F.coalesce((F.col(status) == 200) & F.col("_decoded.data").isNotNull(), F.lit(False))
-    return decoded.withColumn("parsed", ok).withColumn(
-        "feed", F.when(F.col("parsed"), F.col("_decoded"))
-    ).drop("_decoded")
+    decoded = df.select("*", F.explode(F.array(alone)).alias("_list"))
+    only = F.when(F.size("_list") == 1, F.get("_list", F.lit(0)))
+    ok = F.coalesce((F.col(status) == 200) & only.getField("data").isNotNull(), F.lit(False))
+    return decoded.withColumn("parsed", ok).withColumn("feed", F.when(F.col("parsed"), F.get("_list", F.lit(0)))).drop("_list")
 
 
 def list_size(feed: Column, name: str) -> Column:

@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
-from ekonomi.plans import bonds, bonds_sql, funds, funds_sql, labour, labour_sql, prices, prices_sql
+from ekonomi.plans import bonds, bonds_sql, economy, economy_sql, funds, funds_sql, labour, labour_sql, prices, prices_sql
+from ekonomi.plans.quarantine import quarantine_bond_quotes
+from ekonomi.plans.store import bootstrap_store
 
 from .conftest import data_dir
 from .frames import assert_same, duck
@@ -71,6 +73,14 @@ CASES = {
     "price_quality_report": (prices.price_quality_report, {}, prices_sql.PRICE_QUALITY_REPORT),
     "bulk_load_report": (prices.bulk_load_report, {}, prices_sql.BULK_LOAD_REPORT),
     "yield_spread_daily": (bonds.yield_spread_daily, {}, bonds_sql.YIELD_SPREAD_DAILY),
+    "quarantine_bond_quotes": (quarantine_bond_quotes, {}, bonds_sql.QUARANTINE_BOND_QUOTES),
+    "bond_refetch_days": (bonds.bond_refetch_days, {"today": TODAY}, bonds_sql.BOND_REFETCH_DAYS),
+    "price_index_by_state": (prices.price_index_by_state, {}, prices_sql.PRICE_INDEX_BY_STATE),
+    "cheapest_premises": (lambda *a: prices.cheapest_premises(*a).drop("premise"), {}, prices_sql.CHEAPEST_PREMISES),
+    "reconcile_price_files": (prices.reconcile_price_files, {"today": TODAY}, prices_sql.RECONCILE_PRICE_FILES),
+    "bootstrap_store": (bootstrap_store, {"today": TODAY}, prices_sql.BOOTSTRAP_STORE),
+    "economy_by_month": (economy.economy_by_month, {}, economy_sql.ECONOMY_BY_MONTH),
+    "investment_scorecard": (economy.investment_scorecard, {}, economy_sql.INVESTMENT_SCORECARD),
     "fund_return_summary": (funds.fund_return_summary, {}, funds_sql.FUND_RETURN_SUMMARY),
 }
 
