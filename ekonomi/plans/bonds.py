@@ -414,8 +414,10 @@ class BondLoad:
 
 
 def bond_table_rows(typed: DataFrame) -> DataFrame:
-    """Typed quotes in the shape of the declared tables: the maturity date built from month and year."""
-    return typed.withColumn("maturity_date", maturity_date())
+    """Typed quotes with the maturity date built from month and year, kept for the writes to both tables."""
+    kept = work_dir(typed.sparkSession, "typed_quotes")
+    typed.withColumn("maturity_date", maturity_date()).write.parquet(kept)
+    return typed.sparkSession.read.parquet(kept)
 
 
 def load_bond_tables(typed: DataFrame, gii_path: str, mgs_path: str) -> BondLoad:

@@ -48,15 +48,20 @@ def bootstrap(spark: SparkSession, tables_dir: str, root: str, today: dt.date |
     report = StoreReport(create_store(spark, root))
     path = {spec.name: f"{root}/{spec.name}" for spec in STORE}
 
+    def is_empty(spec: TableSpec) -> bool:
+        return report.created[spec.name] or spark.read.parquet(path[spec.name]).isEmpty()
+
     def fill(spec: TableSpec, load: Callable[[str], LoadReport]) -> None:
-        if spark.read.parquet(path[spec.name]).isEmpty():
+        if is_empty(spec):
             report.loads.append(load(path[spec.name]))
 
     landing = tables.price_landing(spark, tables_dir)
-    quotes = bonds.bond_table_rows(bonds.cast_bond_quotes(spark, tables_dir))
     fill(PRICE_RECORDS, lambda to: prices.load_annual_files(spark, landing, to))
-    for spec, code in ((BONDS_GII, "gii"), (BONDS_MGS, "mgs")):
-        fill(spec, lambda to: write_table(quotes.where(F.col("instrument") == code), spec, to, audit_column="trading_date"))
+    if is_empty(BONDS_GII) or is_empty(BONDS_MGS):
+        quotes = bonds.bond_table_rows(bonds.cast_bond_quotes(spark, tables_dir))
+        for spec, code in ((BONDS_GII, "gii"), (BONDS_MGS, "mgs")):
+            rows = quotes.where(F.col("instrument") == code)
+            fill(spec, lambda to: write_table(rows, spec, to, audit_column="trading_date"))
     fill(PRICE_ITEMS, lambda to: write_table(tables.price_items(spark, tables_dir), PRICE_ITEMS, to))
     premises = prices.clean_premises(tables.price_premises(spark, tables_dir))
     fill(PRICE_PREMISES, lambda to: write_table(premises, PRICE_PREMISES, to))
