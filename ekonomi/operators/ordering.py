@@ -15,26 +15,44 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based long position following ``order``; ``order`` must break every tie."""
-    spark = df.sparkSession
-    shared_dir(spark)
+def _sorted_parts(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted globally and kept that way, with the number of each row's partition as ``_part``."""
+    shared_dir(df.sparkSession)
     # The range partitioner samples its input in a job of its own; keeping the
     # input saves computing it twice. The checkpoint then fixes the sorted rows.
     kept = df.persist()
     ordered = kept.orderBy(*order).checkpoint(eager=True)
     kept.unpersist()
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    return ordered.withColumn("_part", F.spark_partition_id())
+
+
+def _part_offsets(parts: DataFrame, size: Column) -> DataFrame:
+    """For each partition the sum of ``size`` over all partitions before it, to be broadcast."""
+    sizes = parts.groupBy("_part").agg(size.alias("_size"))
     # One row per partition, so this small window runs in one task by design.
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("long")).drop(
-        "_part", "_row", "_offset"
+    return F.broadcast(sizes.select("_part", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset")))
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based long position following ``order``; ``order`` must break every tie."""
+    tagged = _sorted_parts(df, order).withColumn(
+        "_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
+    out = tagged.join(_part_offsets(tagged, F.count(F.lit(1))), "_part")
+    return out.withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("long")).drop("_part", "_row", "_offset")
+
+
+def running_total(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
+    """Add the sum of the whole-number column ``amount`` over all rows before each one; ``order`` must break every tie.
+
+    Sums run inside the partitions of a global sort, so a large group is split like any other.
+    """
+    parts = _sorted_parts(df, order)
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = parts.withColumn(name, F.coalesce(F.sum(amount).over(before), F.lit(0)))
+    out = inside.join(_part_offsets(parts, F.sum(amount)), "_part")
+    return out.withColumn(name, F.col("_offset") + F.col(name)).drop("_part", "_offset")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -2,8 +2,8 @@
 
 Everything here is an aggregation that combines partially on each executor
 before the shuffle. Exact quantiles avoid holding a whole group in one task:
-values are sorted globally and only the order statistics that the
-interpolation needs are picked out by position.
+distinct values are counted, then sorted globally, and the order statistics
+that the interpolation needs are found by running totals of the counts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ordering import null_safe_join, number_rows
+from ..session import shared_dir
+from .ordering import null_safe_join, running_total
 
 
 def quarterly_volume(df: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -77,74 +78,59 @@ def _melt(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
     return df.select(*by, F.inline(stacked)).where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _ranked(
-    df: DataFrame, keys: list[str], value: str, group_aggs: list[Column] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Non-null values sorted globally by (keys, value) and numbered, with each group's
-    first position and size; the sorted table is checkpointed once by ``number_rows``.
+def _quantile(q: float) -> Column:
+    """The q-quantile of a group whose distinct values ``_v`` occur ``_c`` times after ``_k`` smaller ones, ``_n`` in all."""
+    at = (F.col("_n") - 1) * F.lit(q)
 
-    Returns the numbered rows (with ``_k``, the 0-based rank in the group, and
-    ``_n``) and the per-group table, which also holds ``group_aggs`` over ``_v``.
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((F.col("_k") <= place) & (place < F.col("_k") + F.col("_c")), F.col("_v")))
+
+    low, high = value_at(F.floor(at)), value_at(F.ceil(at))
+    return low + (high - low) * F.first(at - F.floor(at))
+
+
+def _value_summary(df: DataFrame, keys: list[str], value: str, aggs: list[Column]) -> DataFrame:
+    """``aggs`` over each group's distinct values, which come with their count, place and the group's size and mean.
+
+    Equal values are counted before anything is sorted, so the sort and all
+    that follows handle each value of a group once. Places come from a global
+    running total; no group is ever gathered in one task.
     """
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    counted = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(c).asc_nulls_first() for c in keys] + [F.col("_v").asc()]
-    ranked = number_rows(vals, order, "_pos")
-    groups = ranked.groupBy(*keys).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"), *(group_aggs or [])
+    placed = running_total(counted, order, "_c", "_before")
+    groups = placed.groupBy(*keys).agg(
+        F.min("_before").alias("_start"), F.sum("_c").alias("_n"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("_mean")
     )
-    ranked = null_safe_join(ranked, groups.select(*keys, "_start", "_n"), keys)
-    return ranked.withColumn("_k", (F.col("_pos") - F.col("_start")).cast("long")), groups
-
-
-def _quantile_aggs(qs: list[float]) -> tuple[Column, list[Column]]:
-    wanted, aggs = [], []
-    for q in qs:
-        at = (F.col("_n") - 1) * F.lit(q)
-        wanted += [F.floor(at), F.ceil(at)]
-        lo = F.max(F.when(F.col("_k") == F.floor(at), F.col("_v")))
-        hi = F.max(F.when(F.col("_k") == F.ceil(at), F.col("_v")))
-        frac = F.first(at - F.floor(at))
-        aggs.append((lo + (hi - lo) * frac).alias(f"q{q}"))
-    return F.array_contains(F.array(*wanted), F.col("_k")), aggs
+    placed = null_safe_join(placed, groups, keys).withColumn("_k", F.col("_before") - F.col("_start"))
+    return placed.groupBy(*keys).agg(*aggs)
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float]) -> DataFrame:
     """Quantiles by linear interpolation between order statistics, per group.
 
     The q-quantile of n sorted values sits at 0-based position (n - 1) * q,
-    interpolated between its floor and ceiling neighbours. Rows are sorted
-    globally by (group, value) and numbered; only rows at the needed positions
-    survive the filter, so no group is ever gathered in one task.
+    interpolated between its floor and ceiling neighbours.
     """
     keys = by or ["_all"]
     if not by:
         df = df.withColumn("_all", F.lit(0))
-    ranked, _ = _ranked(df, keys, value)
-    needed, aggs = _quantile_aggs(qs)
-    return ranked.where(needed).groupBy(*keys).agg(*aggs).drop("_all")
+    return _value_summary(df, keys, value, [_quantile(q).alias(f"q{q}") for q in qs]).drop("_all")
 
 
 def describe_columns(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min, interpolated quartiles and max.
 
     One row per measure (and ``by`` group), over the measure's non-null values.
-    Standard deviation is null for fewer than two values. Moments and quartiles
-    are both computed from the one sorted, checkpointed copy of the values.
+    Standard deviation is null for fewer than two values.
     """
     by = by or []
-    keys = by + ["measure"]
-    ranked, groups = _ranked(_melt(df, cols, by), keys, "value", [
-        F.avg("_v").alias("mean"),
-        F.stddev_samp("_v").alias("std"),
-        F.min("_v").alias("min_value"),
-        F.max("_v").alias("max_value"),
+    keys, n = by + ["measure"], F.first("_n")
+    squares = F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("_mean"), F.lit(2)))
+    out = _value_summary(_melt(df, cols, by), keys, "value", [
+        n.alias("n"), F.first("_mean").alias("mean"), F.when(n > 1, F.sqrt(squares / (n - 1))).alias("std"), F.min("_v").alias("min_value"),
+        _quantile(0.25).alias("q25"), _quantile(0.5).alias("q50"), _quantile(0.75).alias("q75"), F.max("_v").alias("max_value"),
     ])
-    moments = groups.select(*keys, F.col("_n").alias("n"), "mean", "std", "min_value", "max_value")
-    needed, aggs = _quantile_aggs([0.25, 0.5, 0.75])
-    quarts = ranked.where(needed).groupBy(*keys).agg(*aggs).withColumnsRenamed(
-        {"q0.25": "q25", "q0.5": "q50", "q0.75": "q75"}
-    )
-    out = null_safe_join(moments, quarts, keys, "left")
     if not by:
         # Every requested measure gets a row, with n = 0 when it has no values.
         wanted = df.sparkSession.createDataFrame([(c,) for c in cols], "measure string")
@@ -187,12 +173,14 @@ def histogram_2d(
 def histogram_1d(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins between the minimum and maximum of ``col`` (non-null, non-NaN).
 
-    When every value is equal the range widens to value +- 0.5. The two
-    bounds come from one aggregation (two numbers reach the driver); the
-    counts are then a second pass that combines map-side. Every bin is
+    When every value is equal the range widens to value +- 0.5. Equal values
+    are counted once and kept; the two bounds, which reach the driver, and the
+    bins both come from these counts, so ``df`` is computed once. Every bin is
     returned, empty ones with n = 0; with no values the bins have null edges.
     """
     vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    shared_dir(df.sparkSession)
+    vals = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     lo0, hi0 = vals.agg(F.min("v"), F.max("v")).first()
     edges = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     if lo0 is None:
@@ -201,8 +189,8 @@ def histogram_1d(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     if lo0 == hi0:
         lo0, hi0 = lo0 - 0.5, hi0 + 0.5
     lo, width = F.lit(lo0), (F.lit(hi0) - F.lit(lo0)) / F.lit(bins)
-    binned = vals.select(F.least(F.floor((F.col("v") - lo) / width).cast("int"), F.lit(bins - 1)).alias("bin"))
-    counts = binned.groupBy("bin").count()
+    binned = vals.select(F.least(F.floor((F.col("v") - lo) / width).cast("int"), F.lit(bins - 1)).alias("bin"), "c")
+    counts = binned.groupBy("bin").agg(F.sum("c").alias("count"))
     edge_lo = lo + F.col("bin") * width
     return edges.join(counts, "bin", "left").select(
         "bin",

@@ -161,7 +161,7 @@ def create_table(spark: SparkSession, spec: TableSpec, path: str) -> bool:
         return False
     part = spec.partitioning
     folder = f"{path}/{part.name}={part.first}" if part is not None and part.name else path
-    spark.createDataFrame([], spec.struct).coalesce(1).write.mode("append").parquet(folder)
+    conform(spark.range(0).select(), spec).write.mode("append").parquet(folder)
     return True
 
 
