@@ -102,6 +102,8 @@ def drop_recurring_lines(
             break
     dropped = often.join(broadcast_if_small(recurring), "template", "semi")
     dropped = dropped.groupBy("id").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("id", "_id")
+    # Texts are the bulk of the input; they stay where they are while the places to cut fit into memory.
+    dropped = broadcast_if_small(stored(dropped, "line-templates"))
 
     joined = docs.join(dropped, F.col(id_col) == F.col("_id"), "left")
     lines = F.split(F.col(text_col), "\n")

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .stored import rows
+from ..operators.joins import broadcast_if_small
+from .stored import rows, stored
 
 VERSION = b"WARC/1.1"
 SEGMENT_BYTES = 16_384
@@ -107,8 +108,10 @@ def write_archives(
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn("sha", F.sha1("payload"))
-    first = source.where(F.octet_length("payload") >= least_revisit).groupBy("sha").agg(F.min("id").alias("first"))
-    joined = source.join(first, "sha", "left").select("id", "url", "payload", "first")
+    sizable = source.where(F.octet_length("payload") >= least_revisit)
+    # Only digests that occur again have revisits; looking them up leaves the payloads in place.
+    first = sizable.groupBy("sha").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    joined = source.join(broadcast_if_small(stored(first, "first_copies")), "sha", "left").select("id", "url", "payload", "first")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
