@@ -48,12 +48,13 @@ def sahm_rule_by_area(spark: SparkSession, tables_dir: str, threshold: float = R
     """The rule for each area's overall unemployment rate, per area and month.
 
     Areas are told apart by name, whatever its case and surrounding white
-    space. Where an area has several series, their mean rate counts. The mean
-    is taken first, so the windows see one row per area and month.
+    space. Where an area has several series, their mean rate counts, and
+    ``n_series`` is how many had one that month. The mean is taken first, so
+    the windows see one row per area and month.
     """
     overall = labour_force(spark, tables_dir).where(F.col("segment") == "all")
     rates = overall.groupBy(norm_lower("area").alias("area"), "date").agg(
-        F.count(F.lit(1)).alias("n_series"), F.avg("u_rate").alias("u_rate")
+        F.count("u_rate").alias("n_series"), F.avg("u_rate").alias("u_rate")
     )
     rule = rule_of(rates, "u_rate", ["area"], "date", threshold=threshold, keep=["n_series", "u_rate"])
     rule = rule.withColumn("sahm_value", F.round("sahm_value", 6))

@@ -45,7 +45,7 @@ WITH series AS (
          CASE WHEN isnan(u_rate) THEN NULL ELSE u_rate END AS u_rate
   FROM labour_force WHERE segment = 'all'
 ),
-rates AS (SELECT area, date, count(*) AS n_series, avg(u_rate) AS u_rate FROM series GROUP BY ALL),
+rates AS (SELECT area, date, count(u_rate) AS n_series, avg(u_rate) AS u_rate FROM series GROUP BY ALL),
 means AS (
   SELECT *, CASE WHEN count(u_rate) OVER w = 3 THEN avg(u_rate) OVER w END AS ma3
   FROM rates WINDOW w AS (PARTITION BY area ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
