@@ -150,3 +150,10 @@ def test_one_readable_response_delivers_a_day(spark):
     found = bonds.days_never_delivered(bonds.decoded_responses(log), TODAY)
     assert sorted(tuple(r) for r in found.collect()) == [
         (D(2006, 9, 29), 0, None), (D(2006, 10, 1), 3, 200), *[(D(2006, 10, d), 0, None) for d in (2, 3, 4)]]
+
+
+def test_a_feed_without_quotes_loads_no_rows(spark, scratch):
+    log = [(1, D(2026, 1, 2), dt.datetime(2026, 1, 2), 500, None)]
+    spark.createDataFrame(log, "fetch_id long, request_date date, fetched_at timestamp, status int, body string").write.parquet(
+        f"{scratch}/bond_responses.parquet")
+    assert bonds.bulk_load_bonds(spark, scratch).count() == 0
