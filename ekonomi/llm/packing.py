@@ -160,16 +160,23 @@ def _numbered(group: int, bins: np.ndarray) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` (which have a ``length`` of 1 to ``capacity``) with ``sequence_id`` and ``offset``.
 
-    All other columns are kept. Offsets in a sequence follow each other
-    without gaps. Pieces in one sequence may come from any documents.
+    All other columns are kept, whatever their names; ``sequence_id`` and
+    ``offset`` replace columns of these names. Offsets in a sequence follow
+    each other without gaps. Pieces in one sequence may come from any
+    documents. Rows that repeat are packed as often as they occur, and no rows
+    give no sequences.
     """
     pieces = pieces.drop("sequence_id", "offset")
     n_groups = math.ceil(pieces.count() / GROUP_PIECES) or 1
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_groups)).cast("int"))
+    # Numbered columns can't clash with those that packing adds.
+    own = {f"c{i}": name for i, name in enumerate(pieces.columns)}
+    length = next(c for c, name in own.items() if name == "length")
+    restored = [F.col(c).alias(name) for c, name in own.items()]
+    dealt = pieces.toDF(*own).withColumn("group", F.pmod(F.xxhash64(*own), F.lit(n_groups)).cast("int"))
 
     def pack_group(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in table.column_names if not pa.types.is_nested(table[c].type)])
-        bins, offsets, filled = best_fit(table["length"].to_numpy(), capacity)
+        bins, offsets, filled = best_fit(table[length].to_numpy(), capacity)
         table = table.append_column("bin", pa.array(_numbered(key[0].as_py(), bins)))
         return table.append_column("offset", pa.array(offsets)).append_column("filled", pa.array(filled[bins]))
 
@@ -177,9 +184,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     placed = stored(dealt.groupBy("group").applyInArrow(pack_group, schema), "packing")
     moved = _merge(placed.where(F.col("filled") < capacity).select("group", "bin", "filled").distinct(), n_groups, capacity)
     if moved is None:
-        return placed.select(*pieces.columns, F.col("bin").alias("sequence_id"), "offset")
+        return placed.select(*restored, F.col("bin").alias("sequence_id"), "offset")
     return placed.join(moved, "bin", "left").select(
-        *pieces.columns, F.coalesce("into", "bin").alias("sequence_id"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")
+        *restored, F.coalesce("into", "bin").alias("sequence_id"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")
     )
 
 

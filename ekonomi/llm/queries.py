@@ -93,8 +93,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     path = work_dir(spark, "archives")
     write_archives(_table(spark, tables, "pages"), path, date="2027-01-10T00:00:00Z")
     return read_archives(spark, path).select(
-        F.expr("try_cast(substring_index(record_id, ':', -1) as long)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.expr("try_cast(substring_index(refers_to, ':', -1) as long)").alias("refers_to"), "complete",
+        F.expr("try_cast(split_part(record_id, ':', 3) as long)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.expr("try_cast(split_part(refers_to, ':', 3) as long)").alias("refers_to"), "complete",
     )
 
 

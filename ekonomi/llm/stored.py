@@ -22,6 +22,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(name: str, df: DataFrame) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of a batch one at a time, so only one long text is copied at once."""
     return zip(*[(v.as_py() for v in column) for column in batch.columns])

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from .stored import stored
+from .stored import stored, unused_name
 
 LEADING = 2
 
@@ -101,18 +101,19 @@ def drop_recurring_lines(
         if passes > 1 and found == before:
             break
     dropped = often.join(broadcast_if_small(recurring), "template", "semi")
-    dropped = dropped.groupBy("id").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("id", "_id")
+    own_id, cut = unused_name("cut_id", docs), unused_name("cut", docs)
+    dropped = dropped.groupBy("id").agg(F.collect_set("at").alias(cut)).withColumnRenamed("id", own_id)
     # Texts are the bulk of the input; they stay where they are while the places to cut fit into memory.
     dropped = broadcast_if_small(stored(dropped, "line-templates"))
 
-    joined = docs.join(dropped, F.col(id_col) == F.col("_id"), "left")
+    joined = docs.join(dropped, F.col(id_col) == F.col(own_id), "left")
     lines = F.split(F.col(text_col), "\n")
-    kept = F.filter(lines, lambda _, at: ~F.array_contains(F.col("_dropped"), at))
+    kept = F.filter(lines, lambda _, at: ~F.array_contains(F.col(cut), at))
     return joined.select(
         *[
-            F.when(F.col("_dropped").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col(f"`{c}`")).alias(c) if c == text_col else F.col(f"`{c}`")
+            F.when(F.col(cut).isNotNull(), F.array_join(kept, "\n")).otherwise(F.col(f"`{c}`")).alias(c) if c == text_col else F.col(f"`{c}`")
             for c in docs.columns
         ],
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.when(F.col("_dropped").isNotNull(), F.size("_dropped")).otherwise(0).alias("n_dropped"),
+        F.when(F.col(cut).isNotNull(), F.size(cut)).otherwise(0).alias("n_dropped"),
     )

@@ -102,9 +102,10 @@ def write_archives(
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one
     with the smallest id holds the payload and the others are revisits. A null
-    payload is empty. A record's id is ``urn:page:`` and the page's id; pages
-    without an id come last, are called ``none`` and bear their digest. Rows
-    that repeat id and payload are one record when read back.
+    payload is empty. A record's id is ``urn:page:``, the page's id (``none``
+    for a page without one, which comes last), a colon and the payload's digest, so
+    pages that share an id but not their payload stay apart. Rows that repeat
+    id and payload are as many records.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn("sha", F.sha1("payload"))
@@ -117,8 +118,8 @@ def write_archives(
         for batch in batches:
             for key, url, payload, first in rows(batch):
                 digest = payload_digest(payload)
-                own = f"urn:page:{key if key is not None else f'none:{digest}'}"
-                refers_to = f"urn:page:{first}" if first is not None and first != key else None
+                own = f"urn:page:{'none' if key is None else key}:{digest}"
+                refers_to = f"urn:page:{first}:{digest}" if first is not None and first != key else None
                 records = list(page_records(own, url, payload, digest, refers_to, date, segment))
                 # The writer ends each value with the last line break itself.
                 yield pa.RecordBatch.from_arrays([pa.array([r[:-2] for r in records], pa.binary())], ["record"])
@@ -190,7 +191,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Revisits have no payload but tell its size and digest. A record with
     missing segments, broken framing, a wrong length or a wrong digest is
     incomplete and has no payload. Continuations without an origin are left
-    out. Segments may lie in any files and in any order.
+    out. Segments may lie in any files and in any order. A record written
+    several times is returned as often.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     records = files.mapInArrow(_parse, _RECORDS)
@@ -199,8 +201,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     pieces = records.where("number is not null").groupBy("origin").agg(
         *[F.max(F.when(F.col("record_type") != "continuation", F.col(c))).alias(c) for c in kept],
         F.array_sort(F.collect_set(F.struct("number", "block"))).alias("segments"), F.max("total").alias("total"),
+        F.count_if(F.col("number") == 1).alias("times"),
     )
-    whole = alone.union(pieces.where("record_id is not null").select(*kept, "segments", "total"))
+    # Segments alone can't tell which copy they belong to, but each copy has one first segment.
+    pieces = pieces.where("record_id is not null").withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("times", F.lit(1)))))
+    whole = alone.union(pieces.select(*kept, "segments", "total"))
     return whole.mapInArrow(
         _decode, "record_id string, record_type string, refers_to string, url string, payload binary, payload_bytes long, "
         "payload_digest string, complete boolean",

@@ -1,8 +1,11 @@
 """The pivot index against brute force, and WARC archives as an exact round trip."""
 
+from collections import Counter
+
 import numpy as np
 
 from ekonomi.llm.pivots import similar_vectors
+from ekonomi.llm.queries import archived_pages
 from ekonomi.llm.warc import chunked, payload_digest, read_archives, unchunked, write_archives
 from ekonomi.session import work_dir
 
@@ -48,13 +51,33 @@ def test_archives_give_pages_back(spark):
     assert len(got) == len(pages) and all(r.complete for r in got.values())
     first = {}
     for i, page in enumerate(pages):
-        payload, r = (page or "").encode(), got[f"urn:page:{i}"]
+        payload, r = (page or "").encode(), got[f"urn:page:{i}:{payload_digest((page or '').encode())}"]
         origin = first.setdefault(payload, i)
         assert (r.payload_bytes, r.payload_digest) == (len(payload), payload_digest(payload))
         if origin == i:
             assert r.record_type == "response" and bytes(r.payload) == payload
         else:
-            assert r.record_type == "revisit" and r.refers_to == f"urn:page:{origin}"
+            assert r.record_type == "revisit" and r.refers_to == f"urn:page:{origin}:{r.payload_digest}"
+
+
+def test_archived_pages_keep_every_row(spark, scratch):
+    """Short and segmented payloads alike: repeated rows, an id with two payloads, and pages without an id."""
+    short, long = "<p>a</p>", "<p>b</p>" * 5_000
+    pages = [(page, key) for page in (short, long) for key in (4, 4, 4, 7, None)] + [(short[::-1], 9), (long[::-1], 9), (long + "c", 9), (None, 2)]
+    frame = spark.createDataFrame([(i, "http://a/", page) for page, i in pages], "page_id long, url string, html string")
+    frame.write.parquet(f"{scratch}/pages.parquet")
+    got = Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in archived_pages(spark, scratch).collect())
+    expected = Counter()
+    for page, key in pages:
+        payload = (page or "").encode()
+        revisit = page in (short, long) and key != 4
+        expected[key, len(payload), payload_digest(payload), "revisit" if revisit else "response", 4 if revisit else None] += 1
+    assert got == expected
+
+
+def test_archived_pages_of_an_empty_table(spark, scratch):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    assert archived_pages(spark, scratch).count() == 0
 
 
 def test_broken_framing_is_noticed():
