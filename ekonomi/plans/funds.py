@@ -73,6 +73,16 @@ def load_fund_csv_files(spark: SparkSession, paths: list[str] | str) -> DataFram
     return df.select(name.alias("fund"), "year", "dividend", "bonus")
 
 
+def load_fund_csv_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Fund returns from a folder that holds headed CSV files in one sub-folder ``fund=<name>`` per fund.
+
+    Fields bind as in :func:`load_fund_csv_files`. This is the layout that Spark
+    and other engines write, where a large fund may have many files.
+    """
+    df = load_csv(spark, path, "year date, dividend double, bonus double, fund string")
+    return df.select("fund", "year", "dividend", "bonus")
+
+
 def stamp_provenance(
     spark: SparkSession, tables_dir: str, today: dt.date | str, start: dt.date | str = FEED_START
 ) -> DataFrame:

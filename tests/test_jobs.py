@@ -160,6 +160,15 @@ def test_csv_binds_by_position_and_fails_on_bad_lines(spark, scratch):
         load_csv(spark, [bad], "year date, dividend double, bonus double").collect()
 
 
+def test_csv_folders_round_trip(spark, scratch):
+    """Names that look like numbers or need escaping in a path, a missing name, and an empty return."""
+    rows = [("007", D(2020, 1, 1), 5.25, None), ("a/b: c=d", D(2021, 1, 1), 1e-7, 0.5), (None, D(2020, 1, 1), None, 0.0)]
+    frame = spark.createDataFrame(rows, "fund string, year date, dividend double, bonus double")
+    frame.select("year", "dividend", "bonus", "fund").write.partitionBy("fund").option("header", True).csv(f"{scratch}/funds")
+    got = funds.load_fund_csv_folders(spark, f"{scratch}/funds")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_stream_drops_late_rows_and_emits_keys_once(spark, scratch):
     landing, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     os.makedirs(landing)
