@@ -123,8 +123,11 @@ def candidate_rows(landing: DataFrame, plan: IngestPlan) -> DataFrame:
 
 
 def first_in_file_order(rows: DataFrame) -> DataFrame:
-    """One row per (date, premise, item): the first by file name, then position."""
-    return dedup_first_by_file(rows, KEYS, "src_file", "src_pos", ["price"])
+    """One row per (date, premise, item): the first by file name, then position.
+
+    All days of an item at a premise end in one task.
+    """
+    return dedup_first_by_file(rows, KEYS, "src_file", "src_pos", ["price"], ["premise_code", "item_code"])
 
 
 @dataclass

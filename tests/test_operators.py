@@ -306,3 +306,13 @@ def test_dedup_by_file_sorts_missing_file_names_first(spark):
     assert {r.k: r.src_file for r in packed} == {1: None, 2: "f2", 3: None}
     unplaced = spark.createDataFrame([("f1", None, 1, 1.0), ("f1", -9, 1, 2.0)], "src_file string, src_pos long, k long, price double")
     assert [tuple(r) for r in dedup_first_by_file(unplaced, ["k"], "src_file", "src_pos", ["price"]).collect()] == [(1, 1.0, "f1", None)]
+
+
+def test_dedup_by_file_shuffles_rows_once_with_a_single_number_for_their_place(spark):
+    df = spark.createDataFrame([("f1", i, i % 3, i % 2, float(i)) for i in range(20)], "f string, pos long, a long, b long, price double")
+    first = dedup_first_by_file(df, ["a", "b"], "f", "pos", ["price"], ["a"])
+    assert "decimal" not in _plan(first)
+    before = _plan(first).count("Exchange hashpartitioning(a")
+    # Counting by a column that keeps rows together needs no further shuffle.
+    assert before == 1 and _plan(first.groupBy("a").count()).count("Exchange hashpartitioning(a") == 1
+    assert sorted((r.a, r.b, r.pos) for r in first.collect()) == sorted((i % 3, i % 2, i) for i in range(6))
