@@ -459,14 +459,20 @@ def deduped_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_price_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean price per month, item and state; state names compared trimmed and upper-cased."""
+    """Mean price per month, item and state; state names compared trimmed and upper-cased.
+
+    Every premise's month is summed up first, where its observations already are.
+    """
     obs = deduped_prices(spark, tables_dir)
+    months = obs.groupBy("premise_code", "item_code", month_start("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("total")
+    )
     states = store_states(tables.price_premises(spark, tables_dir))
-    joined = obs.join(broadcast_if_small(states), "premise_code", "left")
-    return joined.groupBy(month_start("date").alias("month"), "item_code", "state").agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.countDistinct("premise_code").alias("n_premises"),
-        F.avg("price").alias("mean_price"),
+    joined = months.join(broadcast_if_small(states), "premise_code", "left")
+    return joined.groupBy("month", "item_code", "state").agg(
+        F.sum("n").alias("n_obs"),
+        F.count("premise_code").alias("n_premises"),
+        (F.sum("total") / F.sum("n")).alias("mean_price"),
     )
 
 

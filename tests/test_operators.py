@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
@@ -25,6 +26,8 @@ from ekonomi.operators.stats import (
 from ekonomi.operators.windows import first_crossing, rolling_mean, sahm_indicator, sahm_rule
 from ekonomi.sinks.tables import range_start
 
+from .conftest import data_dir
+
 D = dt.date
 
 
@@ -316,3 +319,10 @@ def test_dedup_by_file_shuffles_rows_once_with_a_single_number_for_their_place(s
     # Counting by a column that keeps rows together needs no further shuffle.
     assert before == 1 and _plan(first.groupBy("a").count()).count("Exchange hashpartitioning(a") == 1
     assert sorted((r.a, r.b, r.pos) for r in first.collect()) == sorted((i % 3, i % 2, i) for i in range(6))
+
+
+def test_item_prices_are_summed_up_where_they_were_deduplicated(spark):
+    from ekonomi.plans.prices import item_price_by_state_month
+
+    plan = _plan(item_price_by_state_month(spark, data_dir("sf0.001")))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*state#[^)]*premise_code", plan)
