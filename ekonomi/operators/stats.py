@@ -89,14 +89,16 @@ def _quantile(q: float) -> Column:
     return low + (high - low) * F.first(at - F.floor(at))
 
 
-def _value_summary(df: DataFrame, keys: list[str], value: str, aggs: list[Column]) -> DataFrame:
+def _value_summary(df: DataFrame, keys: list[str], value: str, aggs: list[Column], times: str | None = None) -> DataFrame:
     """``aggs`` over each group's distinct values, which come with their count, place and the group's size and mean.
 
     Equal values are counted before anything is sorted, so the sort and all
     that follows handle each value of a group once. Places come from a global
-    running total; no group is ever gathered in one task.
+    running total; no group is ever gathered in one task. A row counts as often
+    as its column ``times`` says, once by default.
     """
-    counted = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    values = df.select(*keys, F.col(value).alias("_v"), (F.col(times) if times else F.lit(1)).alias("_c")).where(F.col("_v").isNotNull())
+    counted = values.groupBy(*keys, "_v").agg(F.sum("_c").alias("_c"))
     order = [F.col(c).asc_nulls_first() for c in keys] + [F.col("_v").asc()]
     placed = running_total(counted, order, "_c", "_before")
     groups = placed.groupBy(*keys).agg(
@@ -106,16 +108,17 @@ def _value_summary(df: DataFrame, keys: list[str], value: str, aggs: list[Column
     return placed.groupBy(*keys).agg(*aggs)
 
 
-def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float], times: str | None = None) -> DataFrame:
     """Quantiles by linear interpolation between order statistics, per group.
 
     The q-quantile of n sorted values sits at 0-based position (n - 1) * q,
-    interpolated between its floor and ceiling neighbours.
+    interpolated between its floor and ceiling neighbours. A row counts as often
+    as its column ``times`` says, once by default.
     """
     keys = by or ["_all"]
     if not by:
         df = df.withColumn("_all", F.lit(0))
-    return _value_summary(df, keys, value, [_quantile(q).alias(f"q{q}") for q in qs]).drop("_all")
+    return _value_summary(df, keys, value, [_quantile(q).alias(f"q{q}") for q in qs], times).drop("_all")
 
 
 def describe_columns(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:

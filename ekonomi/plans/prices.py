@@ -30,7 +30,7 @@ from ..operators.incremental import current_mark, pending_months as pending_mont
 from ..operators.indices import chained_index
 from ..operators.joins import broadcast_if_small
 from ..operators.stats import approx_quantiles, describe_columns, exact_quantiles, histogram_1d
-from ..session import work_dir
+from ..session import shared_dir, work_dir
 from ..sinks.tables import (
     read_declared,
     INGEST_MARKS,
@@ -545,24 +545,29 @@ def price_anomalies(obs: DataFrame, factor: float = 50.0) -> DataFrame:
     """Per item: observations, missing and zero prices, the median price and how many
     prices exceed ``factor`` times that median (such as prices entered 100x too large).
 
-    The median is exact, from the distributed quantile operator, so a very
-    common item is never gathered into one task. The per-item medians (one
-    row per item) are joined to every observation, and all counts come from
-    one aggregation that combines map-side.
+    Equal prices of an item are counted once and kept; the exact medians and
+    all counts come from these, so ``obs`` is computed once and a very common
+    item is never gathered into one task.
     """
-    medians = exact_quantiles(obs.where(F.col("price") > 0), ["item_code"], "price", [0.5]).withColumnRenamed(
+    shared_dir(obs.sparkSession)
+    prices = obs.groupBy("item_code", "price").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    medians = exact_quantiles(prices.where(F.col("price") > 0), ["item_code"], "price", [0.5], "n").withColumnRenamed(
         "q0.5", "median_price"
     )
     price = F.col("price")
+
+    def observations(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
     return (
-        obs.join(broadcast_if_small(medians), "item_code", "left")
+        prices.join(broadcast_if_small(medians), "item_code", "left")
         .groupBy("item_code")
         .agg(
-            F.count(F.lit(1)).alias("n_obs"),
-            F.count(F.when(price.isNull(), 1)).alias("n_missing"),
-            F.count(F.when(price == 0, 1)).alias("n_zero"),
+            F.sum("n").alias("n_obs"),
+            observations(price.isNull()).alias("n_missing"),
+            observations(price == 0).alias("n_zero"),
             F.max("median_price").alias("median_price"),
-            F.count(F.when(price > F.col("median_price") * factor, 1)).alias("n_extreme"),
+            observations(price > F.col("median_price") * factor).alias("n_extreme"),
         )
     )
 

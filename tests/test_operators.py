@@ -326,3 +326,12 @@ def test_item_prices_are_summed_up_where_they_were_deduplicated(spark):
 
     plan = _plan(item_price_by_state_month(spark, data_dir("sf0.001")))
     assert not re.search(r"Exchange hashpartitioning\([^)]*state#[^)]*premise_code", plan)
+
+
+def test_price_quality_computes_its_observations_once(spark):
+    from ekonomi.plans.prices import price_anomalies
+
+    price = F.when(F.col("id") == 0, None).when(F.col("id") < 3, 0.0).when(F.col("id") == 9, 500.0).otherwise(2.0)
+    found = price_anomalies(spark.range(10).select(F.lit(1).alias("item_code"), price.alias("price")))
+    assert [tuple(r) for r in found.collect()] == [(1, 10, 1, 2, 2.0, 1)]
+    assert "Range" not in _plan(found)
