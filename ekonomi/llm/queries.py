@@ -20,7 +20,7 @@ from .repeated_passages import remove_repeats
 from .shards import mixture_shards
 from .stored import stored
 from .templates import drop_recurring_lines
-from .toxicity import fit_toxicity, labelled_sample, score_toxicity
+from .toxicity import fit_toxicity, labelled_texts, score_toxicity
 from .warc import read_archives, write_archives
 from .whitening import whiten
 
@@ -69,8 +69,7 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     learning = docs.where(~held_out)
     languages = fit_languages(learning)
     labels = _table(spark, tables, "labels").where(~held_out).select("doc_id", "toxic")
-    sample, sizes = labelled_sample(learning.select("doc_id", "text"), labels)
-    model = fit_toxicity(sample, languages, class_sizes=sizes)
+    model = fit_toxicity(labelled_texts(learning.select("doc_id", "text"), labels), languages)
     return score_toxicity(docs, model, languages).select(
         F.col("id").alias("doc_id"), fold("id", 5).eqNullSafe(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

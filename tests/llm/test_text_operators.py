@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ekonomi.llm import repeated_passages
 from ekonomi.llm.decontamination import benchmark_passages
@@ -13,7 +14,7 @@ from ekonomi.llm.packing import Encoder, best_fit, default_tokenizer, pack, toke
 from ekonomi.llm.repeated_passages import remove_repeats
 from ekonomi.llm.shards import mixture_shards
 from ekonomi.llm.templates import drop_recurring_lines
-from ekonomi.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
+from ekonomi.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 
 SCHEMA = "doc_id long, text string, id string, n long, component string"
 
@@ -222,8 +223,16 @@ def test_columns_named_like_working_columns_are_kept(spark, operator):
 def test_labelled_sample_draws_each_class_alike(spark):
     docs = spark.createDataFrame([(i, f"text {i % 7}") for i in range(3000)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, None if i % 50 == 1 else int(i % 10 == 0)) for i in range(2000)], "doc_id long, toxic int")
-    sample, sizes = labelled_sample(docs, labels, sample_rows=100)
-    assert sizes == {1: 200, 0: 1760}
-    counts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    assert counts.keys() == {0, 1} and all(60 <= n <= 140 for n in counts.values())
-    assert labelled_sample(docs, labels.where("false"))[0].count() == 0
+    counts = {r.toxic: r["count"] for r in labelled_texts(docs, labels).groupBy("toxic").count().collect()}
+    assert counts == {1: 200, 0: 1760}
+    assert labelled_texts(docs, labels.where("false")).count() == 0
+
+
+def test_toxicity_is_learned_from_every_text(spark):
+    """Made-up labels: only a few of many texts, all of them very long, hold the toxic word."""
+    rows = [(f"calm words {i} here", 0) for i in range(300)] + [("mild " * 50_001 + f"vile {i}", 1) for i in range(12)]
+    docs = spark.createDataFrame(rows, "text string, toxic int")
+    model = fit_toxicity(docs, fit_languages(docs.withColumn("lang", F.lit("aa"))))
+    tried = spark.createDataFrame([(1, "calm vile words"), (2, "calm words")], "doc_id long, text string")
+    got = {r.id: r.score for r in score_toxicity(tried, model, fit_languages(docs.withColumn("lang", F.lit("aa")))).collect()}
+    assert got[1] > got[2] + 0.01
